@@ -41,7 +41,7 @@ def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
 
 def json_field(payload: Column, key: str) -> Column:
     """The VARIANT value of a top-level key; SQL null when the key is absent."""
-    return F.variant_get(payload, f"$.{key}")
+    return F.variant_get(payload, f"$.{key}", "variant")
 
 
 def json_type(value: Column) -> Column:
