@@ -24,11 +24,12 @@ DECODE_ERRORS = ["bad_base64", "bad_utf8", "bad_json", "not_object"]
 
 def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     """Add ``body``, ``payload`` and ``decode_error`` to a table of raw records."""
-    cols = decode_columns(F.col(data_col))
+    data = F.col(data_col)
+    valid_b64 = data.rlike(STRICT_BASE64)
+    raw_text = F.when(valid_b64, F.unbase64(data)).cast("string")
     # body is computed once and reused by the later expressions.
-    with_body = records.withColumn("body", cols["body"])
+    with_body = records.withColumn("body", F.when(valid_b64 & F.is_valid_utf8(raw_text), raw_text))
     parsed = F.try_parse_json(F.col("body"))
-    valid_b64 = F.col(data_col).rlike(STRICT_BASE64)
     is_object = parsed.isNotNull() & F.col("body").rlike(JSON_OBJECT_START)
     error = (F.when(~valid_b64, F.lit("bad_base64"))
              .when(F.col("body").isNull(), F.lit("bad_utf8"))
