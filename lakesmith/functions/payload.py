@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Standard base64 alphabet with mandatory '=' padding.
 STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_B64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
 # A JSON document whose first non-blank character opens an object.
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 # Text that reads as a decimal or scientific number (commas already removed).
@@ -22,10 +23,17 @@ NUMBER_TEXT = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 DECODE_ERRORS = ["bad_base64", "bad_utf8", "bad_json", "not_object"]
 
 
+def strict_base64(data: Column) -> Column:
+    """Standard base64 with padding: alphabet characters, at most two '=' at the end and
+    a length divisible by four -- the same strings as ``STRICT_BASE64``, checked with a
+    single character-class scan."""
+    return data.rlike(_B64_TEXT) & (F.length(data) % 4 == 0)
+
+
 def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     """Add ``body``, ``payload`` and ``decode_error`` to a table of raw records."""
     data = F.col(data_col)
-    valid_b64 = data.rlike(STRICT_BASE64)
+    valid_b64 = strict_base64(data)
     raw_text = F.when(valid_b64, F.unbase64(data)).cast("string")
     # body is computed once and reused by the later expressions.
     with_body = records.withColumn("body", F.when(valid_b64 & F.is_valid_utf8(raw_text), raw_text))

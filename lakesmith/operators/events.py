@@ -79,9 +79,15 @@ def _missing(json_type_name: Column) -> Column:
 
 
 def decoded_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct records, decoded, with typed event fields and their validation error."""
-    base = distinct_records(records) if dedupe else records
-    return with_event_fields(decode_records(base))
+    """Distinct records, decoded, with typed event fields and their validation error.
+
+    Decoding runs before the de-duplication on purpose: the aggregate that
+    removes copies materialises the decoded columns, so later filters (for
+    example ``error IS NULL``) read them instead of being rewritten into
+    repeated decoding of the raw text.
+    """
+    ev = with_event_fields(decode_records(records)).drop("payload")
+    return distinct_records(ev) if dedupe else ev
 
 
 def processed_columns(events: DataFrame) -> list[Column]:

@@ -193,3 +193,35 @@ def user_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_event_sequence_of(ev)
 
 
+
+
+def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Batch form of the stateful stream: per user and type in arrival order, the rolling
+    mean of eleven values and the anomaly flag against up to one hundred earlier values."""
+    order = [F.col("arrival_ts"), sequence_as_number()]
+    framed, w = rolling_frames(events, ["user_id", "event_type"], order,
+                               F.date_trunc("hour", "arrival_ts"), ANOMALY_HISTORY, chunk_rows)
+    v = F.col("value_normalized")
+    prev = w.rowsBetween(-ANOMALY_HISTORY, -1)
+    out = framed.withColumns({
+        "rolling_avg": F.avg(v).over(w.rowsBetween(-10, 0)),
+        "anomaly_status": anomaly_status(v, F.avg(v).over(prev), F.stddev_samp(v).over(prev),
+                                         F.count(v).over(prev))})
+    return finish_frames(out).select("shard_id", "sequence_number", "user_id", "event_type",
+                                     "event_ts", F.col("value_normalized").alias("value"),
+                                     "rolling_avg", "anomaly_status")
+
+
+def stream_dedupe_of(records: DataFrame) -> DataFrame:
+    """One record per distinct message body: the earliest arrival, then the smallest
+    sequence number, then the smallest shard.  Planned as a combinable aggregate."""
+    first = (records.groupBy("data")
+             .agg(F.min_by(F.struct("shard_id", "sequence_number", "partition_key", "arrival_ts"),
+                           F.struct("arrival_ts", sequence_as_number().alias("seq"), "shard_id"))
+                  .alias("r")))
+    return first.select("r.*", F.md5(F.col("data")).alias("body_md5"))
+
+
+def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop re-sent messages: one record per distinct body, the first to arrive."""
+    return stream_dedupe_of(_records(spark, data_dir))
