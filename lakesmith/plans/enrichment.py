@@ -181,3 +181,64 @@ SELECT user_id,
             AS INTEGER) AS behavior_score
 FROM user_profiles
 """
+
+
+# Location and weather ---------------------------------------------------------------
+
+# Grid step, in degrees, of the location cells events are matched on.
+CELL_DEGREES = 1.0
+
+
+def cell_key(lat, lon, step: float = CELL_DEGREES) -> F.Column:
+    """``'<floor(lat/step)>:<floor(lon/step)>'``; null without both coordinates."""
+    la = F.col(lat) if isinstance(lat, str) else lat
+    lo = F.col(lon) if isinstance(lon, str) else lon
+    return F.when(la.isNotNull() & lo.isNotNull(),
+                  F.concat_ws(":", F.floor(la / step).cast("string"), F.floor(lo / step).cast("string")))
+
+
+LOCATION_ATTRIBUTES = {
+    "location_type": ("type", "unknown"),
+    "location_category": ("category", "unknown"),
+    "nearby_landmarks": ("landmarks", []),
+}
+WEATHER_ATTRIBUTES = {
+    "weather_condition": ("condition", "unknown"),
+    "temperature": ("temperature", 0.0),
+    "humidity": ("humidity", 0.0),
+}
+
+
+def enrich_location_from(events: DataFrame, locations: DataFrame,
+                         step: float = CELL_DEGREES) -> DataFrame:
+    """Location type, category and nearby landmarks of events with coordinates, by the
+    grid cell of their coordinates; ``locations`` is ``(cell, type, category, landmarks)``."""
+    ev = events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
+        .withColumn("cell", cell_key("lat", "lon", step))
+    return left_lookup(ev, locations, "cell", "cell", LOCATION_ATTRIBUTES)
+
+
+def enrich_weather_from(events: DataFrame, geo: DataFrame, weather: DataFrame,
+                        step: float = CELL_DEGREES) -> DataFrame:
+    """Weather of events with a city (from the address lookup) or coordinates.
+
+    ``weather`` is ``(place, condition, temperature, humidity)`` where a place is a
+    city name or a grid cell; the city is tried first, then the cell.
+    """
+    with_city = enrich_geo_from(events, geo).withColumn(
+        "city", F.when(F.col("city") != "unknown", F.col("city")))
+    ev = (with_city.withColumn("cell", cell_key("lat", "lon", step))
+          .where(F.col("city").isNotNull() | F.col("cell").isNotNull()))
+    by_city = left_lookup(ev, weather, "city", "place",
+                          {f"city_{k}": v for k, v in WEATHER_ATTRIBUTES.items()})
+    by_cell = left_lookup(by_city, weather, "cell", "place",
+                          {f"cell_{k}": v for k, v in WEATHER_ATTRIBUTES.items()})
+    hit = F.col("city_weather_condition").isNotNull()
+    return by_cell.select(
+        "*", *[F.when(hit, F.col(f"city_{k}")).otherwise(F.col(f"cell_{k}")).alias(k)
+               for k in WEATHER_ATTRIBUTES]).drop(
+        *[f"{p}_{k}" for p in ("city", "cell") for k in WEATHER_ATTRIBUTES])
+
+
+def decoded_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decoded(spark, data_dir).select("shard_id", "sequence_number", "ip_address", "lat", "lon")
