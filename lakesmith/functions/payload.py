@@ -31,21 +31,26 @@ def strict_base64(data: Column) -> Column:
 
 
 def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
-    """Add ``body``, ``payload`` and ``decode_error`` to a table of raw records."""
+    """Add ``body``, ``payload`` and ``decode_error`` to a table of raw records.
+
+    Each expensive step (base64 decoding, JSON parsing) is its own projection
+    and is referenced by name afterwards, so it runs once per row.
+    """
     data = F.col(data_col)
     valid_b64 = strict_base64(data)
-    raw_text = F.when(valid_b64, F.unbase64(data)).cast("string")
-    # body is computed once and reused by the later expressions.
-    with_body = records.withColumn("body", F.when(valid_b64 & F.is_valid_utf8(raw_text), raw_text))
-    parsed = F.try_parse_json(F.col("body"))
+    step1 = records.withColumns({
+        "__b64_ok": valid_b64,
+        "__raw": F.when(valid_b64, F.unbase64(data)).cast("string")})
+    step2 = step1.withColumn("body", F.when(F.is_valid_utf8(F.col("__raw")), F.col("__raw")))
+    step3 = step2.withColumn("__parsed", F.try_parse_json(F.col("body")))
+    parsed = F.col("__parsed")
     is_object = parsed.isNotNull() & F.col("body").rlike(JSON_OBJECT_START)
-    error = (F.when(~valid_b64, F.lit("bad_base64"))
+    error = (F.when(~F.col("__b64_ok"), F.lit("bad_base64"))
              .when(F.col("body").isNull(), F.lit("bad_utf8"))
              .when(parsed.isNull(), F.lit("bad_json"))
              .when(~is_object, F.lit("not_object")))
-    return (with_body
-            .withColumn("payload", F.when(is_object, parsed))
-            .withColumn("decode_error", error))
+    return (step3.withColumns({"payload": F.when(is_object, parsed), "decode_error": error})
+            .drop("__b64_ok", "__raw", "__parsed"))
 
 
 def json_field(payload: Column, key: str) -> Column:

@@ -86,8 +86,13 @@ def decoded_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     example ``error IS NULL``) read them instead of being rewritten into
     repeated decoding of the raw text.
     """
-    ev = with_event_fields(decode_records(records)).drop("payload")
-    return distinct_records(ev) if dedupe else ev
+    if not dedupe:
+        return with_event_fields(decode_records(records)).drop("payload")
+    # Hash-partition the raw records by their identity once: decoding then runs
+    # with full parallelism after the exchange, and the de-duplication reuses
+    # that partitioning instead of shuffling the decoded columns again.
+    clustered = records.repartition(*RECORD_KEYS)
+    return distinct_records(with_event_fields(decode_records(clustered)).drop("payload"))
 
 
 def processed_columns(events: DataFrame) -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "json", "csv", "orc", "text")
@@ -34,10 +34,16 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
-    """Write like :func:`write_files` and return the row count observed during the write."""
-    obs = Observation(f"rows_{name}_{abs(hash(path)) % 10**8}")
-    write_files(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kwargs)
-    return int(obs.get["rows"])
+    """Write like :func:`write_files` and return the number of rows written.
+
+    The count is read back from the written files (Parquet footers hold row
+    counts, so no data is rescanned).  ``Observation`` would avoid even that,
+    but in Spark 4.1 an observed session can no longer be serialised inside
+    fitted ML models of the same session.
+    """
+    write_files(df, path, **kwargs)
+    fmt = kwargs.get("fmt", "parquet")
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def with_time_partitions(df: DataFrame, ts_col, hourly: bool = False) -> DataFrame:
