@@ -47,7 +47,8 @@ def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable or invalid records with their original data and reason,
     written partitioned by arrival hour."""
     path = os.path.join(new_run_dir(spark, "stream_dead_letter"), "dead_letters")
-    dead_letters(events_of(spark, data_dir)).write.mode("overwrite") \
+    # One task per hour folder: few, whole files instead of one file per task and hour.
+    dead_letters(events_of(spark, data_dir)).repartition("arrival_hour").write.mode("overwrite") \
         .partitionBy("arrival_hour").parquet(path)
     return spark.read.parquet(path).select(
         "shard_id", "sequence_number", "partition_key", "data", "error",
