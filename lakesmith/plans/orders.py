@@ -434,3 +434,41 @@ SELECT * FROM c WHERE row_count > 0
 UNION ALL SELECT 'order', 'ANY', count(*) FILTER (WHERE m_amt OR m_st OR coalesce(neg, false)) FROM o
 UNION ALL SELECT 'product', 'ANY', count(*) FILTER (WHERE m_id OR m_pr OR coalesce(neg, false)) FROM p
 """
+
+
+# Orders and products in one load --------------------------------------------------
+
+# Record types and the warehouse tables they load into; other types are skipped.
+ROUTES = {"order": "orders", "product": "products"}
+
+
+def orders_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform orders and product items into one record set, quarantine by issue and
+    count the rows each target table receives, per record type."""
+    from lakesmith.operators.rows import route_counts, union_by_name
+    from lakesmith.plans.products import conform_items, explode_items
+    orders = conform_orders_from(_orders(spark, data_dir))
+    items = conform_items(explode_items(read_table(spark, data_dir, "product_feeds"),
+                                        keep_null_items=False))
+    records = union_by_name([orders, items.drop("feed_id", "position")])
+    clean = records.where(F.size("issues") == 0)
+    routed = route_counts(clean, "record_type", ROUTES)
+    removed = (records.groupBy("record_type")
+               .agg(F.count_if(F.size("issues") > 0).alias("quarantined"),
+                    F.count(F.lit(1)).alias("total")))
+    return (removed.join(routed, "record_type", "left")
+            .select("record_type", "target_table", "total",
+                    F.coalesce("rows", F.lit(0)).alias("loaded"), "quarantined"))
+
+
+ORDERS_PRODUCTS_LOAD_SQL = """
+WITH o AS (SELECT total_amount IS NULL OR status IS NULL OR total_amount < 0 AS bad FROM order_rows),
+items AS (SELECT unnest(data) AS it FROM product_feeds),
+p AS (SELECT it.id IS NULL OR it.price IS NULL OR it.price < 0 AS bad FROM items WHERE it IS NOT NULL)
+SELECT 'order' AS record_type, 'orders' AS target_table, count(*) AS total,
+       count(*) FILTER (WHERE NOT coalesce(bad, false)) AS loaded,
+       count(*) FILTER (WHERE coalesce(bad, false)) AS quarantined FROM o
+UNION ALL
+SELECT 'product', 'products', count(*), count(*) FILTER (WHERE NOT coalesce(bad, false)),
+       count(*) FILTER (WHERE coalesce(bad, false)) FROM p
+"""
