@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in rows, that is shipped whole to every executor (a few hundred
+# bytes per row keeps a broadcast table in the tens of megabytes).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions import timefmt
 from lakesmith.operators.events import decoded_events, sequence_as_number
-from lakesmith.operators.windows import DEFAULT_CHUNK_ROWS, finish_frames, positions, split_frames
+from lakesmith.operators.windows import DEFAULT_CHUNK_ROWS, finish_frames, ordered_frames
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import read_table
 
@@ -110,6 +110,15 @@ def event_calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ordered per-key analytics --------------------------------------------------------
 
+# Width of the time slices that bound how many rows of one key a single task ranks.
+# A key holding a third of a very large stream still spreads over one slice per second.
+SLICE = "second"
+
+
+def time_slice(ts_col: str) -> F.Column:
+    return F.date_trunc(SLICE, ts_col)
+
+
 def _ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodable events with string ids, a parsable time and a value."""
     ev = decodable(events_of(spark, data_dir))
@@ -119,16 +128,14 @@ def _ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_frames(events: DataFrame, keys, order, slice_col, preceding: int,
                    chunk_rows: int) -> tuple[DataFrame, Window]:
-    with_pos = positions(events, keys, order, slice_col)
-    framed, part = split_frames(with_pos, keys, "__pos", preceding, 0, chunk_rows)
-    return framed, Window.partitionBy(*part).orderBy("__pos")
+    return ordered_frames(events, keys, order, slice_col, preceding, 0, chunk_rows)
 
 
 def rolling_mean_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Mean of the value over the row and up to ten rows before it, per user and type."""
     order = [F.col("event_ts"), sequence_as_number()]
     framed, w = rolling_frames(events, ["user_id", "event_type"], order,
-                               F.date_trunc("hour", "event_ts"), 10, chunk_rows)
+                               time_slice("event_ts"), 10, chunk_rows)
     out = framed.withColumn("rolling_avg", F.avg("value_normalized").over(w.rowsBetween(-10, 0)))
     return finish_frames(out).select("shard_id", "sequence_number", "user_id", "event_type",
                                      "event_ts", "value_normalized", "rolling_avg")
@@ -151,7 +158,7 @@ def anomaly_status(value, mean, stddev, n) -> F.Column:
 def rolling_anomaly_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     order = [F.col("event_ts"), sequence_as_number()]
     framed, w = rolling_frames(events, ["user_id", "event_type"], order,
-                               F.date_trunc("hour", "event_ts"), ANOMALY_HISTORY, chunk_rows)
+                               time_slice("event_ts"), ANOMALY_HISTORY, chunk_rows)
     prev = w.rowsBetween(-ANOMALY_HISTORY, -1)
     v = F.col("value_normalized")
     out = framed.withColumns({"__n": F.count(v).over(prev), "__m": F.avg(v).over(prev),
@@ -173,9 +180,7 @@ def rolling_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_event_sequence_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Position, previous and next event type, and seconds since the previous event."""
     order = [F.col("event_ts"), sequence_as_number(), F.col("shard_id")]
-    with_pos = positions(events, ["user_id"], order, F.date_trunc("hour", "event_ts"))
-    framed, part = split_frames(with_pos, ["user_id"], "__pos", 1, 1, chunk_rows)
-    w = Window.partitionBy(*part).orderBy("__pos")
+    framed, w = ordered_frames(events, ["user_id"], order, time_slice("event_ts"), 1, 1, chunk_rows)
     prev_ts = F.lag("event_ts", 1).over(w)
     out = framed.withColumns({
         "event_number": (F.col("__pos") + 1).cast("int"),
@@ -201,7 +206,7 @@ def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CH
     mean of eleven values and the anomaly flag against up to one hundred earlier values."""
     order = [F.col("arrival_ts"), sequence_as_number()]
     framed, w = rolling_frames(events, ["user_id", "event_type"], order,
-                               F.date_trunc("hour", "arrival_ts"), ANOMALY_HISTORY, chunk_rows)
+                               time_slice("arrival_ts"), ANOMALY_HISTORY, chunk_rows)
     v = F.col("value_normalized")
     prev = w.rowsBetween(-ANOMALY_HISTORY, -1)
     out = framed.withColumns({
