@@ -39,11 +39,15 @@ def condition(column: str, operator: str, value) -> Column:
 
 
 def filter_conditions(df: DataFrame, conditions: Sequence[Mapping]) -> DataFrame:
-    """Keep rows meeting every ``{column, operator, value}`` condition (AND)."""
-    pred = F.lit(True)
+    """Keep rows meeting every ``{column, operator, value}`` condition (AND).
+
+    A condition that is null (a null operand) drops the row, as in SQL; the
+    plain conjunction lets every comparison reach the Parquet scan.
+    """
+    out = df
     for cond in conditions:
-        pred = pred & condition(cond["column"], cond["operator"], cond.get("value"))
-    return df.where(F.coalesce(pred, F.lit(False)))
+        out = out.where(condition(cond["column"], cond["operator"], cond.get("value")))
+    return out
 
 
 def filter_range(df: DataFrame, column: str, min_value=None, max_value=None) -> DataFrame:
