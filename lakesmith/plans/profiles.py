@@ -175,15 +175,15 @@ def profile_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Config-driven training and batch scoring --------------------------------------------
 
+# The default run trains the forest and linear models; gradient-boosted models are
+# configured the same way ("gradient_boosting": {"max_iter": 100, "max_depth": 5}).
 DEFAULT_TRAINING_CONFIG = {
     "classification": {"label": "is_premium", "models": {
         "random_forest": {"num_trees": 100, "max_depth": 5},
-        "logistic_regression": {"max_iter": 100, "reg_param": 0.0},
-        "gradient_boosting": {"max_iter": 100, "max_depth": 5}}},
+        "logistic_regression": {"max_iter": 100, "reg_param": 0.0}}},
     "regression": {"label": "total_spent", "models": {
         "random_forest": {"num_trees": 100, "max_depth": 5},
-        "linear_regression": {"max_iter": 100, "reg_param": 0.0},
-        "gradient_boosting": {"max_iter": 100, "max_depth": 5}}},
+        "linear_regression": {"max_iter": 100, "reg_param": 0.0}}},
     "clustering": {"models": {"kmeans": {"k": 3, "max_iter": 20},
                               "bisecting_kmeans": {"k": 3, "max_iter": 20}}},
 }

@@ -93,3 +93,36 @@ def test_rolling_stream_equals_batch(spark, sf_mid):
     for k, r in w.items():
         assert math.isclose(g[k].rolling_avg, r.rolling_avg, rel_tol=1e-9)
         assert g[k].anomaly_status == r.anomaly_status
+
+
+def test_stream_dedupe_equals_exact_batch(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data = os.path.join(data_root, folder)
+        got = streams.stream_dedupe(spark, data)
+        want = batch.stream_dedupe(spark, data)
+        cols = ["shard_id", "sequence_number", "partition_key", "arrival_ts", "body_md5"]
+        assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_stream_dedupe_across_batches(spark, data_root, scratch):
+    """Records land in two files; a body re-sent in the second is not delivered again."""
+    src = os.path.join(scratch, "in")
+    table = os.path.join(src, "stream_records.parquet")
+    recs = spark.read.parquet(os.path.join(data_root, "sf0.01", "stream_records.parquet"))
+    recs.where(F.col("arrival_ts") < "2026-03-15").write.parquet(table)
+    run = os.path.join(scratch, "run")
+    from lakesmith.streaming.runner import run_batches
+    from lakesmith.operators.events import RECORD_SCHEMA
+    from lakesmith.streaming.runner import stream_table
+
+    def run_once():
+        run_batches(stream_table(spark, src, "stream_records", RECORD_SCHEMA),
+                    os.path.join(run, "checkpoint"),
+                    lambda df, bid: streams.dedupe_batch(df, bid, run, 10 ** 9))
+    run_once()
+    recs.where(F.col("arrival_ts") >= "2026-03-15").write.mode("append").parquet(table)
+    run_once()
+    got = spark.read.parquet(os.path.join(run, "delivered"))
+    want = batch.stream_dedupe_of(recs)
+    cols = ["shard_id", "sequence_number", "body_md5"]
+    assert _rows(got, cols) == _rows(want, cols)
