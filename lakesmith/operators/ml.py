@@ -18,7 +18,6 @@ from pyspark.ml.feature import (PCA, MinMaxScaler, OneHotEncoder, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SEED = 42
 

@@ -176,7 +176,7 @@ def customer_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "customer_changes"), table)
 
 
-# Reference SQL (DuckDB dialect) ---------------------------------------------------
+# Expected results, stated as DuckDB SQL over the same tables.
 
 CUSTOMER_FIRST_PER_ID_SQL = """
 SELECT DISTINCT ON (id) id, first_name, last_name, email, created_at FROM customer_rows

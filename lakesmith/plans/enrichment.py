@@ -171,7 +171,7 @@ def event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*ENRICHED_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results, stated as DuckDB SQL over the same tables.
 USER_VALUE_SCORES_SQL = """
 SELECT user_id,
        CASE WHEN coalesce(purchase_count, 1) > 0

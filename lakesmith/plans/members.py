@@ -196,7 +196,7 @@ def members_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_gender(clean_members(_members(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results, stated as DuckDB SQL over the same tables.
 _CLEAN_MEMBERS_SQL = """
 SELECT id, state, in_office,
        CASE WHEN gender IN ('M','Male') THEN 'Male' WHEN gender IN ('F','Female') THEN 'Female'

@@ -330,7 +330,7 @@ def order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) ----------------------------------------------------
+# Expected results, stated as DuckDB SQL over the same tables.
 
 CONFORM_ORDERS_SQL = """
 WITH b AS (

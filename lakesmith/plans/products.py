@@ -164,7 +164,7 @@ def product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result["table_path"])
 
 
-# Reference SQL (DuckDB dialect) -------------------------------------------------
+# Expected results, stated as DuckDB SQL over the same tables.
 
 _ITEMS_SQL = """
 SELECT feed_id, api_source, fetched_at, CAST(pos - 1 AS INTEGER) AS position, data[pos] AS it

@@ -237,7 +237,7 @@ def ml_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.transform(_features(spark, data_dir)).select("user_id", "prediction")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results, stated as DuckDB SQL over the same tables.
 PROFILE_FILL_MEAN_SQL = """
 SELECT user_id,
        coalesce(total_spent, avg(total_spent) OVER ()) AS total_spent,

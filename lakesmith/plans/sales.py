@@ -95,7 +95,7 @@ def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_day_from(read_table(spark, data_dir, "orders"))
 
 
-# Reference SQL (DuckDB dialect) stating what each summary returns.
+# Expected results, stated as DuckDB SQL over the same tables.
 SALES_BY_REGION_SQL = """
 SELECT r.r_name AS region, DATE '2026-03-31' AS extract_date,
        count(*) AS total_sales, sum(o.o_totalprice) AS total_revenue,

@@ -6,7 +6,7 @@ import pytest
 
 from lakesmith.plans import enrichment
 from tests.oracle import assert_same_rows
-from tests.reference_events import decode
+from tests.plain_events import decode
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

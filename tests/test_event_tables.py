@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lakesmith.plans import enrichment, events
-from tests.reference_events import decode, events_frame
+from tests.plain_events import decode, events_frame
 
 
 @pytest.fixture(scope="module")

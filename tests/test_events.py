@@ -6,11 +6,11 @@ import pytest
 
 from lakesmith.operators.events import decoded_events
 from lakesmith.plans import events
-from tests.reference_events import events_frame
+from tests.plain_events import events_frame
 
 
 @pytest.fixture(scope="module")
-def reference(data_root):
+def expected(data_root):
     out = {}
     for folder in ("sf0.01", "odd"):
         recs = pd.read_parquet(os.path.join(data_root, folder, "stream_records.parquet"))
@@ -27,11 +27,11 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decoding_and_validation_match_python(spark, data_root, reference, folder):
+def test_decoding_and_validation_match_python(spark, data_root, expected, folder):
     df = decoded_events(spark.read.parquet(os.path.join(data_root, folder, "stream_records.parquet")))
     got = df.select("shard_id", "sequence_number", "decode_error", "body", "user_id", "event_type",
                     "event_ts", "value_normalized", "error").toPandas()
-    want = reference[folder]
+    want = expected[folder]
     assert len(got) == len(want)
     for r in got.itertuples(index=False):
         w = want.loc[(r.shard_id, r.sequence_number)]
@@ -62,9 +62,9 @@ def _brute_rolling(ref: pd.DataFrame):
 
 
 @pytest.mark.parametrize("chunk_rows", [(13, 101), (200_000, 200_000)])
-def test_rolling_frames_match_brute_force(spark, sf_mid, reference, chunk_rows):
+def test_rolling_frames_match_brute_force(spark, sf_mid, expected, chunk_rows):
     mean_chunk, anomaly_chunk = chunk_rows
-    want = _brute_rolling(reference["sf0.01"])
+    want = _brute_rolling(expected["sf0.01"])
     ev = events._ordered_events(spark, sf_mid)
     means = events.rolling_mean_of(ev, mean_chunk).collect()
     assert len(means) == len(want)

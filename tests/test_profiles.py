@@ -15,7 +15,7 @@ def test_fills_match_sql(spark, data_root, folder):
     assert_same_rows(profiles.profile_fill_defaults(spark, data), profiles.PROFILE_FILL_DEFAULTS_SQL, data)
 
 
-def _reference_features(data):
+def _numpy_features(data):
     df = pd.read_parquet(os.path.join(data, "user_profiles.parquet"))
     df = df.dropna(subset=profiles.NUMERIC).reset_index(drop=True)
     cols, idx = [], {}
@@ -34,7 +34,7 @@ def _reference_features(data):
 
 
 def test_feature_prep_matches_numpy(spark, sf_mid):
-    df, idx, feats = _reference_features(sf_mid)
+    df, idx, feats = _numpy_features(sf_mid)
     got = profiles.ml_feature_prep(spark, sf_mid).toPandas().set_index("user_id")
     mean, std = feats.mean(axis=0), feats.std(axis=0, ddof=1)
     lo, hi = feats.min(axis=0), feats.max(axis=0)
@@ -65,7 +65,7 @@ def test_linear_regression_is_least_squares(spark, sf_mid):
 def test_kmeans_law_and_pca(spark, sf_mid):
     clusters = profiles.user_clusters_kmeans(spark, sf_mid).toPandas().set_index("user_id")
     assert set(clusters.cluster) == {0, 1, 2}
-    df, _, feats = _reference_features(sf_mid)
+    df, _, feats = _numpy_features(sf_mid)
     labels = clusters.loc[df.user_id].cluster.to_numpy()
     centres = np.vstack([feats[labels == k].mean(axis=0) for k in range(3)])
     d = ((feats[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
