@@ -47,3 +47,14 @@ def group_aggregate(df: DataFrame, group_by: Sequence[str],
     if not exprs:
         return group_count(df, group_by)
     return df.groupBy(*group_by).agg(*exprs) if group_by else df.agg(*exprs)
+
+
+def duration_by_query(log: DataFrame, as_of: str, days: int = 7, query_col: str = "query_id",
+                      start_col: str = "started_at", duration_col: str = "duration_ms") -> DataFrame:
+    """Mean duration and run count per query over the ``days`` before ``as_of``,
+    slowest first."""
+    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {days} DAYS")
+    return (log.where(F.col(start_col) >= cutoff)
+            .groupBy(query_col)
+            .agg(F.avg(duration_col).alias("mean_duration"), F.count(F.lit(1)).alias("runs"))
+            .orderBy(F.col("mean_duration").desc(), F.col(query_col)))

@@ -190,3 +190,43 @@ def test_normalised_values(spark):
     got = [r.v for r in df.select(normalized_number(F.parse_json("t")).alias("v")).collect()]
     assert got == [1234.5, 0.0, None, None, 7.0, 0.0]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got if v is not None)
+
+
+def test_api_fetch_with_injected_transport(spark):
+    from lakesmith.sources import api
+    # Endpoints, tokens and bodies below are made up for the test.
+    reqs = spark.createDataFrame([("https://api.invalid/a", '{"page": 1}', "t0k"),
+                                  ("https://api.invalid/fail", None, None)],
+                                 "endpoint string, params string, token string")
+
+    def fake(url, headers, params):
+        if url.endswith("fail"):
+            raise OSError("boom")
+        return 200, '{"data": [{"auth": "%s", "page": %d}]}' % (headers["Authorization"], params["page"])
+
+    got = {r.endpoint: r for r in api.fetch(reqs, fake, headers_col=None).collect()}
+    assert got["https://api.invalid/a"].status == 200
+    assert "Bearer t0k" in got["https://api.invalid/a"].body
+    assert got["https://api.invalid/fail"].error.startswith("OSError")
+    rows_out = files.normalize_responses(api.fetch(reqs, fake, headers_col=None).where("body is not null"))
+    assert rows_out.count() == 1
+
+
+def test_duration_by_query(spark):
+    from lakesmith.operators.aggregates import duration_by_query
+    # Query-log rows below are made up for the test.
+    log = spark.createDataFrame([("q1", dt.datetime(2026, 3, 30), 100.0), ("q1", dt.datetime(2026, 3, 29), 300.0),
+                                 ("q2", dt.datetime(2026, 3, 30), 250.0), ("q3", dt.datetime(2026, 3, 1), 999.0)],
+                                "query_id string, started_at timestamp, duration_ms double")
+    got = [tuple(r) for r in duration_by_query(log, "2026-03-31T00:00:00Z").collect()]
+    assert got == [("q2", 250.0, 1), ("q1", 200.0, 2)]
+
+
+def test_register_table_and_reformat_date(spark, scratch):
+    path = os.path.join(scratch, "tbl")
+    spark.createDataFrame([("2026-03-05", 1)], "d string, v int").write.parquet(path)
+    t = files.register_table(spark, "lakesmith_case_table", path)
+    assert t.count() == 1
+    out = cleaning.reformat_date(t, "d", "%d/%m/%Y").first()
+    assert out.d == "05/03/2026"
+    spark.sql("DROP TABLE lakesmith_case_table")
