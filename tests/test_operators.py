@@ -230,3 +230,14 @@ def test_register_table_and_reformat_date(spark, scratch):
     out = cleaning.reformat_date(t, "d", "%d/%m/%Y").first()
     assert out.d == "05/03/2026"
     spark.sql("DROP TABLE lakesmith_case_table")
+
+
+def test_compressed_writes_and_literal_replace(spark, scratch):
+    from lakesmith.operators.sinks import write_files
+    df = spark.createDataFrame([("a.b", 1), ("a.b.c", 2)], "s string, n int")
+    out = os.path.join(scratch, "gz")
+    write_files(df, out, fmt="json", compression="gzip")
+    assert any(name.endswith(".gz") for name in os.listdir(out))
+    assert spark.read.json(out).count() == 2
+    got = [r.s for r in df.select(strings.replace_literal("s", ".", "-").alias("s")).collect()]
+    assert got == ["a-b", "a-b-c"]
