@@ -108,13 +108,18 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str],
     Per key the change with the largest sequence decides: a delete removes
     the key; any other operation sets the value columns (nulls included),
     whether or not the key existed.  Keys without changes keep their row.
-    The output carries ``last_change_seq`` (null for untouched keys).
+    The output carries ``last_change_seq`` (null for untouched keys).  One
+    full outer join on the keys combines the snapshot with the latest change.
     """
-    last = latest_per_key(changes.dropDuplicates(), keys, [seq_col])
-    upserts = last.where(F.col(op_col) != delete_op).select(
-        *keys, *value_columns, F.col(seq_col).alias("last_change_seq"))
-    touched = last.select(*keys)
-    untouched = (snapshot.join(touched, list(keys), "left_anti")
-                 .select(*keys, *value_columns,
-                         F.lit(None).cast(changes.schema[seq_col].dataType).alias("last_change_seq")))
-    return untouched.unionByName(upserts)
+    # Repeated change rows are copies, so the latest-per-key aggregate also removes them.
+    last = latest_per_key(changes, keys, [seq_col])
+    ch = last.select(*keys, F.col(op_col).alias("__op"), F.col(seq_col).alias("last_change_seq"),
+                     *[F.col(c).alias(f"__c_{c}") for c in value_columns])
+    sn = snapshot.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in value_columns])
+    joined = sn.join(ch, list(keys), "full_outer")
+    touched = F.col("__op").isNotNull()
+    return (joined.where(~touched | (F.col("__op") != delete_op))
+            .select(*keys,
+                    *[F.when(touched, F.col(f"__c_{c}")).otherwise(F.col(f"__s_{c}")).alias(c)
+                      for c in value_columns],
+                    "last_change_seq"))
