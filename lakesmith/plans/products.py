@@ -189,3 +189,17 @@ WHERE it IS NOT NULL AND it.id IS NOT NULL AND it.price IS NOT NULL AND it.price
   AND (length(it.name) > 255 OR length(it.category) > 100 OR length(api_source) > 100
        OR round(it.price, 2) >= 100000000)
 """
+
+CONFORM_PRODUCTS_SQL = f"""
+SELECT feed_id, position, 'product' AS record_type,
+       CASE WHEN it.id IS NULL THEN NULL ELSE 'PRD_' || it.id END AS record_id,
+       it.name AS name, it.price AS price, it.category AS category, api_source,
+       TRY_CAST(fetched_at AS TIMESTAMPTZ) AS source_timestamp,
+       CASE WHEN it.price IS NULL THEN NULL WHEN it.price < 20 THEN 'budget'
+            WHEN it.price < 100 THEN 'standard' ELSE 'premium' END AS price_category,
+       it.price > 50 AS is_premium,
+       list_filter([CASE WHEN it.id IS NULL THEN 'missing_record_id' END,
+                    CASE WHEN it.price IS NULL THEN 'missing_price' END,
+                    CASE WHEN it.price < 0 THEN 'negative_price' END], lambda x: x IS NOT NULL) AS issues
+FROM ({_ITEMS_SQL}) WHERE it IS NOT NULL
+"""
