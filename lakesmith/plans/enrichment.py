@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.operators.lookups import left_lookup
 from lakesmith.operators.scores import behavior_score, user_ltv
-from lakesmith.plans.events import calendar_columns, decodable, events_of
+from lakesmith.plans.events import DECODED_EVENTS_SQL, calendar_columns, decodable, events_of
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import read_table
 
@@ -242,3 +242,42 @@ def enrich_weather_from(events: DataFrame, geo: DataFrame, weather: DataFrame,
 
 def decoded_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir).select("shard_id", "sequence_number", "ip_address", "lat", "lon")
+
+ENRICH_GEO_SQL = DECODED_EVENTS_SQL + """
+SELECT e.shard_id, e.sequence_number, e.ip_address,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.country, 'unknown') END AS country,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.region, 'unknown') END AS geo_region,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.city, 'unknown') END AS city,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.timezone, 'UTC') END AS timezone,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.isp, 'unknown') END AS isp
+FROM ev e LEFT JOIN ip_geo g ON e.ip_address <> '' AND e.ip_address = g.ip_address
+WHERE e.decode_error IS NULL
+"""
+
+ENRICH_PRODUCT_SQL = DECODED_EVENTS_SQL + """
+SELECT e.shard_id, e.sequence_number, e.product_id,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.category, 'unknown') END AS product_category,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.price, 0) END AS product_price,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.rating, 0) END AS product_rating
+FROM ev e LEFT JOIN product_catalog p ON e.product_id = p.product_id
+WHERE e.decode_error IS NULL AND e.product_id IS NOT NULL
+"""
+
+ENRICH_MARKET_SQL = DECODED_EVENTS_SQL + """
+SELECT e.shard_id, e.sequence_number, e.product_id,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.market_trend, 'stable') END AS market_trend,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.competitor_price, 0) END AS competitor_price,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.market_demand, 'medium') END AS market_demand
+FROM ev e LEFT JOIN product_catalog p ON e.product_id = p.product_id
+WHERE e.decode_error IS NULL AND e.product_id IS NOT NULL
+"""
+
+ENRICH_CAMPAIGN_SQL = DECODED_EVENTS_SQL + """
+SELECT e.shard_id, e.sequence_number, e.campaign_id,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.type, 'unknown') END AS campaign_type,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.budget, 0) END AS campaign_budget,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.target_audience, 'unknown') END
+         AS campaign_target_audience
+FROM ev e LEFT JOIN campaigns c ON e.campaign_id = c.campaign_id
+WHERE e.decode_error IS NULL AND e.campaign_id IS NOT NULL
+"""

@@ -231,3 +231,140 @@ def stream_dedupe_of(records: DataFrame) -> DataFrame:
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-sent messages: one record per distinct body, the first to arrive."""
     return stream_dedupe_of(_records(spark, data_dir))
+
+
+# Expected results, stated as DuckDB SQL over the same tables.  ``DECODED_EVENTS_SQL``
+# is a WITH clause that decodes and validates each distinct record into ``ev``.
+DECODED_EVENTS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (shard_id, sequence_number) * FROM stream_records),
+d AS (SELECT *, regexp_full_match(data, '[A-Za-z0-9+/]*={0,2}') AND length(data) % 4 = 0 AS b64_ok FROM r),
+t AS (SELECT *, CASE WHEN b64_ok THEN TRY(decode(from_base64(data))) END AS body FROM d),
+j AS (SELECT *, TRY_CAST(body AS JSON) AS doc FROM t),
+e AS (
+  SELECT shard_id, sequence_number, partition_key, arrival_ts, data, body,
+         CASE WHEN NOT b64_ok THEN 'bad_base64' WHEN body IS NULL THEN 'bad_utf8'
+              WHEN doc IS NULL THEN 'bad_json' WHEN json_type(doc) <> 'OBJECT' THEN 'not_object' END
+           AS decode_error,
+         CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS obj
+  FROM j),
+f AS (
+  SELECT *,
+         json_type(obj, '$.user_id') AS uid_t, json_type(obj, '$.event_type') AS et_t,
+         json_type(obj, '$.timestamp') AS ts_t, json_type(obj, '$.value') AS v_t,
+         CASE WHEN json_type(obj, '$.user_id') = 'VARCHAR' THEN obj ->> '$.user_id' END AS user_id,
+         CASE WHEN json_type(obj, '$.event_type') = 'VARCHAR' THEN obj ->> '$.event_type' END AS event_type,
+         CASE WHEN json_type(obj, '$.timestamp') = 'VARCHAR' THEN obj ->> '$.timestamp' END AS ts_text,
+         CASE WHEN json_type(obj, '$.ip_address') = 'VARCHAR' THEN obj ->> '$.ip_address' END AS ip_address,
+         CASE WHEN json_type(obj, '$.product_id') = 'VARCHAR' THEN obj ->> '$.product_id' END AS product_id,
+         CASE WHEN json_type(obj, '$.campaign_id') = 'VARCHAR' THEN obj ->> '$.campaign_id' END AS campaign_id,
+         replace(obj ->> '$.value', ',', '') AS v_text
+  FROM e),
+g AS (
+  SELECT *,
+         TRY_CAST(ts_text AS TIMESTAMPTZ) AS event_ts,
+         CASE WHEN v_t IS NULL OR v_t = 'NULL' THEN NULL
+              WHEN v_t IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(obj ->> '$.value' AS DOUBLE)
+              WHEN v_t = 'VARCHAR' THEN CASE
+                WHEN regexp_full_match(v_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                  THEN coalesce(TRY_CAST(trim(v_text) AS DOUBLE), 0.0) ELSE 0.0 END
+              ELSE 0.0 END AS value_normalized
+  FROM f),
+ev AS (
+  SELECT *,
+         CASE WHEN decode_error IS NOT NULL THEN decode_error
+              WHEN uid_t IS NULL OR uid_t = 'NULL' THEN 'missing_user_id'
+              WHEN et_t IS NULL OR et_t = 'NULL' THEN 'missing_event_type'
+              WHEN ts_t IS NULL OR ts_t = 'NULL' THEN 'missing_timestamp'
+              WHEN uid_t <> 'VARCHAR' THEN 'user_id_not_string'
+              WHEN et_t <> 'VARCHAR' THEN 'event_type_not_string'
+              WHEN value_normalized < 0 OR value_normalized > 1000000 THEN 'value_out_of_range' END AS error
+  FROM g)
+"""
+
+STREAM_DECODE_SQL = DECODED_EVENTS_SQL + """
+SELECT shard_id, sequence_number, partition_key, arrival_ts, body,
+       CASE WHEN decode_error IS NULL THEN user_id END AS user_id,
+       CASE WHEN decode_error IS NULL THEN event_type END AS event_type, decode_error
+FROM ev
+"""
+
+STREAM_DEAD_LETTER_SQL = DECODED_EVENTS_SQL + """
+SELECT shard_id, sequence_number, partition_key, data, error, date_trunc('hour', arrival_ts) AS arrival_hour
+FROM ev WHERE error IS NOT NULL
+"""
+
+EVENT_VALUE_STATS_SQL = DECODED_EVENTS_SQL + """
+SELECT event_type, count(*) AS records, count(value_normalized) AS value_count,
+       sum(value_normalized) AS value_sum, avg(value_normalized) AS value_avg,
+       min(value_normalized) AS value_min, max(value_normalized) AS value_max,
+       stddev_samp(value_normalized) AS value_stddev, var_samp(value_normalized) AS value_variance
+FROM ev WHERE error IS NULL GROUP BY event_type
+"""
+
+EVENT_CALENDAR_CONTEXT_SQL = DECODED_EVENTS_SQL + """
+, c AS (SELECT shard_id, sequence_number,
+               CASE WHEN event_ts IS NOT NULL THEN CAST(substr(ts_text, 1, 19) AS TIMESTAMP) END AS lt
+        FROM ev WHERE decode_error IS NULL)
+SELECT shard_id, sequence_number,
+       coalesce(hour(lt) BETWEEN 9 AND 17, false) AS is_business_hour,
+       coalesce(dayname(lt), 'unknown') AS day_of_week,
+       CASE WHEN lt IS NULL THEN 'unknown' WHEN month(lt) IN (12, 1, 2) THEN 'winter'
+            WHEN month(lt) IN (3, 4, 5) THEN 'spring' WHEN month(lt) IN (6, 7, 8) THEN 'summer'
+            ELSE 'fall' END AS season
+FROM c
+"""
+
+_ORDERED_SQL = """
+, o AS (SELECT * FROM ev WHERE decode_error IS NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
+         AND event_ts IS NOT NULL AND value_normalized IS NOT NULL)
+"""
+
+ROLLING_MEAN_SQL = DECODED_EVENTS_SQL + _ORDERED_SQL + """
+SELECT shard_id, sequence_number, user_id, event_type, event_ts, value_normalized,
+       avg(value_normalized) OVER (PARTITION BY user_id, event_type
+         ORDER BY event_ts, CAST(sequence_number AS HUGEINT) ROWS BETWEEN 10 PRECEDING AND CURRENT ROW)
+         AS rolling_avg
+FROM o
+"""
+
+ROLLING_ANOMALY_SQL = DECODED_EVENTS_SQL + _ORDERED_SQL + """
+, w AS (SELECT *,
+          count(value_normalized) OVER p AS n, avg(value_normalized) OVER p AS m,
+          stddev_samp(value_normalized) OVER p AS s
+        FROM o WINDOW p AS (PARTITION BY user_id, event_type
+          ORDER BY event_ts, CAST(sequence_number AS HUGEINT) ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING))
+SELECT shard_id, sequence_number, user_id, event_type, value_normalized,
+       CASE WHEN n >= 2 THEN m END AS prev_mean, CASE WHEN n >= 2 THEN s END AS prev_stddev,
+       CASE WHEN n >= 2 AND abs(value_normalized - m) > 3 * s THEN 'ANOMALY' ELSE 'NORMAL' END AS anomaly_status
+FROM w
+"""
+
+USER_EVENT_SEQUENCE_SQL = DECODED_EVENTS_SQL + """
+, o AS (SELECT * FROM ev WHERE decode_error IS NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
+         AND event_ts IS NOT NULL)
+SELECT shard_id, sequence_number, user_id, event_ts,
+       CAST(row_number() OVER p AS INTEGER) AS event_number,
+       lag(event_type) OVER p AS prev_event_type, lead(event_type) OVER p AS next_event_type,
+       (epoch_us(event_ts) - epoch_us(lag(event_ts) OVER p)) / 1e6 AS seconds_since_prev
+FROM o WINDOW p AS (PARTITION BY user_id ORDER BY event_ts, CAST(sequence_number AS HUGEINT), shard_id)
+"""
+
+EVENT_VALUE_WINDOWS_SQL = DECODED_EVENTS_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_ts) + INTERVAL 1 HOUR AS window_end, event_type,
+       count(*) AS events, sum(value_normalized) AS value_sum, avg(value_normalized) AS value_avg,
+       max(value_normalized) AS value_max
+FROM ev WHERE error IS NULL AND event_ts IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_DEDUPE_SQL = """
+SELECT DISTINCT ON (data) shard_id, sequence_number, partition_key, arrival_ts, md5(data) AS body_md5
+FROM stream_records ORDER BY data, arrival_ts, CAST(sequence_number AS HUGEINT), shard_id
+"""
+
+STREAM_BATCH_METRICS_SQL = DECODED_EVENTS_SQL + """
+SELECT date_trunc('hour', arrival_ts) AS batch_hour,
+       count(*) FILTER (WHERE error IS NULL) AS succeeded, count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       round(100.0 * count(*) FILTER (WHERE error IS NULL) / count(*), 2) AS success_pct
+FROM ev GROUP BY 1
+"""
