@@ -368,3 +368,10 @@ SELECT date_trunc('hour', arrival_ts) AS batch_hour,
        round(100.0 * count(*) FILTER (WHERE error IS NULL) / count(*), 2) AS success_pct
 FROM ev GROUP BY 1
 """
+
+STREAM_KEYED_REPUBLISH_SQL = DECODED_EVENTS_SQL + """
+SELECT shard_id, sequence_number,
+       CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN user_id ELSE 'default' END AS output_key,
+       body AS payload
+FROM ev WHERE decode_error IS NULL
+"""

@@ -472,3 +472,32 @@ UNION ALL
 SELECT 'product', 'products', count(*), count(*) FILTER (WHERE NOT coalesce(bad, false)),
        count(*) FILTER (WHERE coalesce(bad, false)) FROM p
 """
+
+ORDER_QUALITY_SUITE_SQL = """
+WITH t AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE order_id IS NULL) AS order_id, count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+  count(*) FILTER (WHERE order_date IS NULL) AS order_date, count(*) FILTER (WHERE total_amount IS NULL) AS total_amount,
+  count(*) FILTER (WHERE status IS NULL) AS status, count(*) FILTER (WHERE created_at IS NULL) AS created_at,
+  count(*) FILTER (WHERE updated_at IS NULL) AS updated_at,
+  (SELECT count(*) FROM (SELECT DISTINCT order_id FROM order_rows)) AS d,
+  count(*) FILTER (WHERE total_amount < 0) AS below, count(*) FILTER (WHERE total_amount > 10000) AS above,
+  count(*) FILTER (WHERE status IS NOT NULL AND NOT regexp_matches(status, '^(pending|processing|completed|shipped|cancelled)$')) AS mism
+  FROM order_rows),
+nul AS (SELECT n, column_name, c FROM t UNPIVOT (c FOR column_name IN
+        (order_id, customer_id, order_date, total_amount, status, created_at, updated_at))),
+pct AS (SELECT *, CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * c / n END AS p FROM nul),
+dup AS (SELECT n, d, n - d AS dc, CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * (n - d) / n END AS dp FROM t),
+verdict AS (SELECT (SELECT bool_and(p <= 10) FROM pct) AND (SELECT dp <= 5 FROM dup) AS ok)
+SELECT 'nulls' AS "check", column_name, 'null_count' AS metric, CAST(c AS DOUBLE) AS value, p <= 10 AS passed FROM pct
+UNION ALL SELECT 'nulls', column_name, 'null_pct', p, p <= 10 FROM pct
+UNION ALL SELECT 'duplicates', 'order_id', 'total', n, dp <= 5 FROM dup
+UNION ALL SELECT 'duplicates', 'order_id', 'distinct', d, dp <= 5 FROM dup
+UNION ALL SELECT 'duplicates', 'order_id', 'duplicate_count', dc, dp <= 5 FROM dup
+UNION ALL SELECT 'duplicates', 'order_id', 'duplicate_pct', dp, dp <= 5 FROM dup
+UNION ALL SELECT 'range', 'total_amount', 'below_min', below, NULL FROM t
+UNION ALL SELECT 'range', 'total_amount', 'above_max', above, NULL FROM t
+UNION ALL SELECT 'pattern', 'status', 'mismatch_count', mism, NULL FROM t
+UNION ALL SELECT 'pattern', 'status', 'mismatch_pct', CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * mism / n END, NULL FROM t
+UNION ALL SELECT 'overall', '*', 'total_rows', n, (SELECT ok FROM verdict) FROM t
+UNION ALL SELECT 'overall', '*', 'total_columns', 7, (SELECT ok FROM verdict) FROM t
+"""

@@ -39,3 +39,13 @@ def test_stream_queries_match_sql(spark, data_root, folder):
 def test_batch_metrics_match_sql(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(events.stream_batch_metrics(spark, data), events.STREAM_BATCH_METRICS_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_queries_match_sql(spark, data_root, folder):
+    from lakesmith.plans import lake, orders
+    from lakesmith.streaming import events as streams
+    data = os.path.join(data_root, folder)
+    assert_same_rows(streams.stream_keyed_republish(spark, data), events.STREAM_KEYED_REPUBLISH_SQL, data)
+    assert_same_rows(lake.csv_strict_rows(spark, data), lake.CSV_STRICT_ROWS_SQL, data)
+    assert_same_rows(orders.order_quality_suite(spark, data), orders.ORDER_QUALITY_SUITE_SQL, data)
