@@ -82,3 +82,17 @@ def _strip_uuid_leaf(path: str) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared work folder."""
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 ** 2) -> dict:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` for an input
+    of ``input_bytes`` on ``total_cores`` cores (at least two tasks per core), with
+    adaptive execution free to coalesce small partitions and split skewed ones."""
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
