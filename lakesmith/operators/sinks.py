@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 FORMATS = ("parquet", "json", "csv", "orc", "text")
 
 
+def spread_by(df: DataFrame, *cols: str, min_partitions: int = 64) -> DataFrame:
+    """Hash-partition rows by the folder columns of a partitioned write into an explicit
+    number of tasks (at least the shuffle partition count), so each folder is written by
+    one task while many folders are written in parallel.  An explicit count keeps
+    adaptive execution from merging a small output into a single writing task."""
+    n = max(min_partitions, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *cols)
+
+
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 options: Mapping[str, str] | None = None,
                 partition_by: Sequence[str] = (), shuffle_by_partition: bool = False,
@@ -26,7 +35,7 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if compression:
         opts["compression"] = compression
     if partition_by and shuffle_by_partition:
-        df = df.repartition(*partition_by)
+        df = spread_by(df, *partition_by)
     writer = df.write.mode(mode).options(**opts).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions import timefmt
 from lakesmith.operators.events import decoded_events, sequence_as_number
+from lakesmith.operators.sinks import spread_by
 from lakesmith.operators.windows import DEFAULT_CHUNK_ROWS, finish_frames, ordered_frames
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import read_table
@@ -48,7 +49,7 @@ def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     written partitioned by arrival hour."""
     path = os.path.join(new_run_dir(spark, "stream_dead_letter"), "dead_letters")
     # One task per hour folder: few, whole files instead of one file per task and hour.
-    dead_letters(events_of(spark, data_dir)).repartition("arrival_hour").write.mode("overwrite") \
+    spread_by(dead_letters(events_of(spark, data_dir)), "arrival_hour").write.mode("overwrite") \
         .partitionBy("arrival_hour").parquet(path)
     return spark.read.parquet(path).select(
         "shard_id", "sequence_number", "partition_key", "data", "error",
