@@ -281,3 +281,50 @@ SELECT e.shard_id, e.sequence_number, e.campaign_id,
 FROM ev e LEFT JOIN campaigns c ON e.campaign_id = c.campaign_id
 WHERE e.decode_error IS NULL AND e.campaign_id IS NOT NULL
 """
+
+EVENT_ENRICHMENT_SQL = DECODED_EVENTS_SQL + """
+, x AS (SELECT * FROM ev WHERE decode_error IS NULL),
+u AS (SELECT user_id AS uid, segment, tier, region, total_spent, purchase_count, is_premium,
+             referral_count, last_login_days FROM user_profiles)
+SELECT x.shard_id, x.sequence_number,
+       CASE WHEN u.uid IS NOT NULL THEN coalesce(u.segment, 'unknown') END AS user_segment,
+       CASE WHEN u.uid IS NOT NULL THEN coalesce(u.tier, 'standard') END AS user_tier,
+       CASE WHEN u.uid IS NOT NULL THEN coalesce(u.region, 'unknown') END AS user_region,
+       CASE WHEN u.uid IS NOT NULL THEN
+            CASE WHEN coalesce(u.purchase_count, 1) > 0
+                 THEN 12.0 * coalesce(u.total_spent, 0) / coalesce(u.purchase_count, 1) ELSE 0.0 END END
+         AS user_ltv,
+       CASE WHEN u.uid IS NOT NULL THEN CAST(least(
+            CASE WHEN u.is_premium THEN 20 ELSE 0 END + CASE WHEN u.referral_count > 0 THEN 10 ELSE 0 END
+            + CASE WHEN u.last_login_days IS NULL OR u.last_login_days < 7 THEN 15 ELSE 0 END, 100) AS INTEGER) END
+         AS behavior_score,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.country, 'unknown') END AS country,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.region, 'unknown') END AS geo_region,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.city, 'unknown') END AS city,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.timezone, 'UTC') END AS timezone,
+       CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.isp, 'unknown') END AS isp,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.category, 'unknown') END AS product_category,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.price, 0) END AS product_price,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.rating, 0) END AS product_rating,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.market_trend, 'stable') END AS market_trend,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.competitor_price, 0) END AS competitor_price,
+       CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.market_demand, 'medium') END AS market_demand,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.type, 'unknown') END AS campaign_type,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.budget, 0) END AS campaign_budget,
+       CASE WHEN c.campaign_id IS NOT NULL THEN coalesce(c.target_audience, 'unknown') END
+         AS campaign_target_audience,
+       coalesce(hour(CASE WHEN x.event_ts IS NOT NULL THEN CAST(substr(x.ts_text, 1, 19) AS TIMESTAMP) END)
+                BETWEEN 9 AND 17, false) AS is_business_hour,
+       coalesce(dayname(CASE WHEN x.event_ts IS NOT NULL THEN CAST(substr(x.ts_text, 1, 19) AS TIMESTAMP) END),
+                'unknown') AS day_of_week,
+       CASE WHEN x.event_ts IS NULL THEN 'unknown'
+            WHEN month(CAST(substr(x.ts_text, 1, 19) AS TIMESTAMP)) IN (12, 1, 2) THEN 'winter'
+            WHEN month(CAST(substr(x.ts_text, 1, 19) AS TIMESTAMP)) IN (3, 4, 5) THEN 'spring'
+            WHEN month(CAST(substr(x.ts_text, 1, 19) AS TIMESTAMP)) IN (6, 7, 8) THEN 'summer'
+            ELSE 'fall' END AS season
+FROM x
+LEFT JOIN u ON x.user_id = u.uid
+LEFT JOIN ip_geo g ON x.ip_address <> '' AND x.ip_address = g.ip_address
+LEFT JOIN product_catalog p ON x.product_id = p.product_id
+LEFT JOIN campaigns c ON x.campaign_id = c.campaign_id
+"""

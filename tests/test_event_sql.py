@@ -49,3 +49,9 @@ def test_more_queries_match_sql(spark, data_root, folder):
     assert_same_rows(streams.stream_keyed_republish(spark, data), events.STREAM_KEYED_REPUBLISH_SQL, data)
     assert_same_rows(lake.csv_strict_rows(spark, data), lake.CSV_STRICT_ROWS_SQL, data)
     assert_same_rows(orders.order_quality_suite(spark, data), orders.ORDER_QUALITY_SUITE_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_enrichment_matches_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(enrichment.event_enrichment(spark, data), enrichment.EVENT_ENRICHMENT_SQL, data)
