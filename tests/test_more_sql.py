@@ -22,3 +22,24 @@ CASES = [
 def test_queries_match_sql(spark, data_root, query, sql, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(query(spark, data), sql, data)
+
+
+LAKE_JSON_CASES = [
+    (lake.envelope_check, lake.ENVELOPE_CHECK_SQL),
+    (lake.file_summary, lake.FILE_SUMMARY_SQL),
+    (lake.schema_drift_check, lake.SCHEMA_DRIFT_CHECK_SQL),
+    (lake.envelope_load_counts, lake.ENVELOPE_LOAD_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LAKE_JSON_CASES, ids=[c[0].__name__ for c in LAKE_JSON_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lake_json_queries_match_sql(spark, data_root, query, sql, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(query(spark, data), sql, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lake_verdict_matches_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(lake.lake_verdict(spark, data), lake.LAKE_VERDICT_SQL, data)
