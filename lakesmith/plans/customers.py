@@ -235,3 +235,17 @@ FROM snap s WHERE s.id NOT IN (SELECT id FROM last)
 UNION ALL
 SELECT id, first_name, last_name, email, created_at, change_seq FROM last WHERE op <> 'D'
 """
+
+# Unicode white space as Java's (?U)\s matches it.
+_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CUSTOMER_NAME_CLEANUP_SQL = f"""
+WITH n AS (
+  SELECT id, last_name,
+         regexp_replace(regexp_replace(first_name, '{_WS_CLASS}+', ' ', 'g'), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS f,
+         regexp_replace(regexp_replace(last_name, '{_WS_CLASS}+', ' ', 'g'), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS l
+  FROM customer_rows)
+SELECT id, f AS first_name_norm, l AS last_name_norm, upper(f || ' ' || l) AS full_name_upper,
+       regexp_replace(last_name, '[^A-Za-z0-9\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]', '', 'g') AS last_name_ascii
+FROM n
+"""

@@ -376,3 +376,17 @@ SELECT shard_id, sequence_number,
        body AS payload
 FROM ev WHERE decode_error IS NULL
 """
+
+EVENT_ROLLING_ANALYTICS_SQL = DECODED_EVENTS_SQL + """
+, o AS (SELECT * FROM ev WHERE error IS NULL AND value_normalized IS NOT NULL),
+w AS (SELECT *,
+        avg(value_normalized) OVER (PARTITION BY user_id, event_type
+          ORDER BY arrival_ts, CAST(sequence_number AS HUGEINT) ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS ra,
+        count(value_normalized) OVER p AS n, avg(value_normalized) OVER p AS m,
+        stddev_samp(value_normalized) OVER p AS s
+      FROM o WINDOW p AS (PARTITION BY user_id, event_type
+        ORDER BY arrival_ts, CAST(sequence_number AS HUGEINT) ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING))
+SELECT shard_id, sequence_number, user_id, event_type, event_ts, value_normalized AS value, ra AS rolling_avg,
+       CASE WHEN n >= 2 AND abs(value_normalized - m) > 3 * s THEN 'ANOMALY' ELSE 'NORMAL' END AS anomaly_status
+FROM w
+"""

@@ -43,3 +43,13 @@ def test_lake_json_queries_match_sql(spark, data_root, query, sql, folder):
 def test_lake_verdict_matches_sql(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(lake.lake_verdict(spark, data), lake.LAKE_VERDICT_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_triage_rolling_and_names_match_sql(spark, data_root, folder):
+    from lakesmith.plans import customers, events
+    from lakesmith.streaming import events as streams
+    data = os.path.join(data_root, folder)
+    assert_same_rows(errors.error_triage(spark, data), errors.ERROR_TRIAGE_SQL, data)
+    assert_same_rows(streams.event_rolling_analytics(spark, data), events.EVENT_ROLLING_ANALYTICS_SQL, data)
+    assert_same_rows(customers.customer_name_cleanup(spark, data), customers.CUSTOMER_NAME_CLEANUP_SQL, data)
