@@ -241,3 +241,29 @@ def test_compressed_writes_and_literal_replace(spark, scratch):
     assert spark.read.json(out).count() == 2
     got = [r.s for r in df.select(strings.replace_literal("s", ".", "-").alias("s")).collect()]
     assert got == ["a-b", "a-b-c"]
+
+
+def test_layout_helpers_and_top_k(spark, scratch):
+    from lakesmith.operators.sinks import dated_path, with_time_partitions
+    df = spark.createDataFrame([(1, dt.datetime(2026, 3, 5, 7)), (2, dt.datetime(2026, 3, 6, 8)),
+                                (3, None)], "id int, ts timestamp")
+    parts = with_time_partitions(df, "ts", hourly=True).orderBy("id").collect()
+    assert (parts[0].year, parts[0].month, parts[0].day, parts[0].hour) == ("2026", "03", "05", "07")
+    assert parts[2].year is None
+    assert dated_path("extract", dt.date(2026, 3, 5)) == os.path.join("extract", "2026", "03", "05")
+    laid = rows.clustered_for_load(df, "id", ["ts"])
+    assert laid.count() == 3
+    top = rows.top_k(df, 2, [F.col("ts").desc_nulls_last(), F.col("id")]).collect()
+    assert [(r.row_rank, r.id) for r in top] == [(1, 2), (2, 1)]
+
+
+def test_stream_projection(spark, data_root, scratch):
+    from lakesmith.operators.events import RECORD_SCHEMA
+    from lakesmith.streaming.runner import append_batches, project_stream, stream_table
+    src = stream_table(spark, os.path.join(data_root, "sf0.001"), "stream_records", RECORD_SCHEMA)
+    out = os.path.join(scratch, "projected")
+    append_batches(project_stream(src, ["shard_id", "sequence_number", "partition_key", "data"]),
+                   out, os.path.join(scratch, "ckpt"))
+    got = spark.read.parquet(out)
+    assert set(got.columns) >= {"shard_id", "sequence_number", "partition_key", "data", "processed_at"}
+    assert got.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "stream_records.parquet")).count()
