@@ -252,3 +252,35 @@ SELECT user_id, coalesce(segment, 'unknown') AS segment, coalesce(tier, 'standar
        coalesce(region, 'unknown') AS region, coalesce(is_premium, false) AS is_premium
 FROM user_profiles
 """
+
+ML_FEATURE_PREP_SQL = """
+WITH k AS (SELECT * FROM user_profiles WHERE total_spent IS NOT NULL AND purchase_count IS NOT NULL
+           AND referral_count IS NOT NULL AND last_login_days IS NOT NULL),
+sg AS (SELECT segment AS v, row_number() OVER (ORDER BY count(*) DESC, segment) - 1 AS i
+       FROM k WHERE segment IS NOT NULL GROUP BY segment),
+tr AS (SELECT tier AS v, row_number() OVER (ORDER BY count(*) DESC, tier) - 1 AS i
+       FROM k WHERE tier IS NOT NULL GROUP BY tier),
+rg AS (SELECT region AS v, row_number() OVER (ORDER BY count(*) DESC, region) - 1 AS i
+       FROM k WHERE region IS NOT NULL GROUP BY region),
+x0 AS (
+  SELECT k.*, (SELECT count(*) FROM sg) AS ns, (SELECT count(*) FROM tr) AS nt, (SELECT count(*) FROM rg) AS nr,
+         sg.i AS si0, tr.i AS ti0, rg.i AS ri0
+  FROM k LEFT JOIN sg ON k.segment = sg.v LEFT JOIN tr ON k.tier = tr.v LEFT JOIN rg ON k.region = rg.v),
+x1 AS (SELECT *, coalesce(si0, ns) AS si, coalesce(ti0, nt) AS ti, coalesce(ri0, nr) AS ri FROM x0),
+x AS (
+  SELECT user_id, si, ti, ri,
+         [total_spent, purchase_count, referral_count, last_login_days]
+         || list_transform(range(ns), lambda p: CASE WHEN p = si THEN 1.0 ELSE 0.0 END)
+         || list_transform(range(nt), lambda p: CASE WHEN p = ti THEN 1.0 ELSE 0.0 END)
+         || list_transform(range(nr), lambda p: CASE WHEN p = ri THEN 1.0 ELSE 0.0 END) AS f
+  FROM x1),
+e AS (SELECT user_id, unnest(f) AS v, unnest(range(len(f))) AS pos FROM x),
+s AS (SELECT pos, avg(v) AS m, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM e GROUP BY pos),
+z AS (SELECT e.user_id,
+             list(CASE WHEN s.sd > 0 THEN (e.v - s.m) / s.sd ELSE 0.0 END ORDER BY e.pos) AS scaled,
+             list(CASE WHEN s.hi > s.lo THEN (e.v - s.lo) / (s.hi - s.lo) ELSE 0.5 END ORDER BY e.pos) AS mm
+      FROM e JOIN s USING (pos) GROUP BY e.user_id)
+SELECT x.user_id, CAST(si AS INTEGER) AS segment_index, CAST(ti AS INTEGER) AS tier_index,
+       CAST(ri AS INTEGER) AS region_index, f AS features, z.scaled AS scaled_features, z.mm AS minmax_features
+FROM x JOIN z USING (user_id)
+"""

@@ -53,3 +53,10 @@ def test_triage_rolling_and_names_match_sql(spark, data_root, folder):
     assert_same_rows(errors.error_triage(spark, data), errors.ERROR_TRIAGE_SQL, data)
     assert_same_rows(streams.event_rolling_analytics(spark, data), events.EVENT_ROLLING_ANALYTICS_SQL, data)
     assert_same_rows(customers.customer_name_cleanup(spark, data), customers.CUSTOMER_NAME_CLEANUP_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_prep_matches_sql(spark, data_root, folder):
+    from lakesmith.plans import profiles
+    data = os.path.join(data_root, folder)
+    assert_same_rows(profiles.ml_feature_prep(spark, data), profiles.ML_FEATURE_PREP_SQL, data)
