@@ -119,13 +119,31 @@ def order_type_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Versions -------------------------------------------------------------------
 
+def version_ranks(versions: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """Rank of each version within its order, newest first (ties share a rank), and the
+    status of the next older row.
+
+    Positions come from ``ordered_frames``, which splits an order with very many
+    versions over several tasks; the rank of a row is one more than the first
+    position of its ``updated_at`` within the order.
+    """
+    from lakesmith.operators.windows import DEFAULT_CHUNK_ROWS, finish_frames, ordered_frames
+    order = [F.col("updated_at").desc()]
+    # Slices must not decrease along the (descending) order: negate the second.
+    newest_first_slice = -F.unix_seconds("updated_at")
+    framed, w = ordered_frames(versions, ["order_id"], order, newest_first_slice,
+                               0, 1, chunk_rows or DEFAULT_CHUNK_ROWS)
+    with_next = finish_frames(framed.withColumn("prev_status", F.lead("status", 1).over(w)))
+    first_pos = (with_next.groupBy("order_id", "updated_at")
+                 .agg(F.min("__pos").alias("__first")))
+    return (with_next.join(first_pos, ["order_id", "updated_at"])
+            .select("order_id", "updated_at", "status",
+                    (F.col("__first") + 1).cast("int").alias("version_rank"), "prev_status"))
+
+
 def order_version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each version within its order, newest first, and the next older status."""
-    w = Window.partitionBy("order_id").orderBy(F.col("updated_at").desc())
-    return _orders(spark, data_dir, "order_id", "updated_at", "status").select(
-        "order_id", "updated_at", "status",
-        F.rank().over(w).alias("version_rank"),
-        F.lead("status", 1).over(w).alias("prev_status"))
+    return version_ranks(_orders(spark, data_dir, "order_id", "updated_at", "status"))
 
 
 def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

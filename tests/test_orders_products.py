@@ -28,3 +28,12 @@ CASES = [
 def test_queries_match_sql(spark, data_root, query, sql, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(query(spark, data), sql, data)
+
+
+def test_version_ranks_split_equal_plain(spark, sf_mid):
+    from lakesmith.plans.orders import version_ranks
+    df = spark.read.parquet(os.path.join(sf_mid, "order_rows.parquet")).select("order_id", "updated_at", "status")
+    cols = ["order_id", "updated_at", "version_rank"]
+    split = sorted(map(tuple, version_ranks(df, chunk_rows=2).select(*cols).collect()))
+    plain = sorted(map(tuple, version_ranks(df).select(*cols).collect()))
+    assert split == plain and len(split) == df.count()
