@@ -267,3 +267,15 @@ def test_stream_projection(spark, data_root, scratch):
     got = spark.read.parquet(out)
     assert set(got.columns) >= {"shard_id", "sequence_number", "partition_key", "data", "processed_at"}
     assert got.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "stream_records.parquet")).count()
+
+
+def test_lookup_same_result_broadcast_or_shuffled(spark):
+    from lakesmith.operators.lookups import fits_broadcast, left_lookup
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "z")], "id int, k string")
+    dim = spark.createDataFrame([("a", "x"), ("b", None)], "k string, attr string")
+    attrs = {"attr_out": ("attr", "default")}
+    assert fits_broadcast(dim, 2) and not fits_broadcast(dim, 1)
+    small = sorted(map(tuple, left_lookup(facts, dim, "k", "k", attrs).collect()), key=str)
+    shuffled = sorted(map(tuple, left_lookup(facts, dim, "k", "k", attrs, max_broadcast_rows=1).collect()), key=str)
+    assert small == shuffled
+    assert dict((r[0], r[2]) for r in small) == {1: "x", 2: "default", 3: None, 4: None}
