@@ -60,3 +60,9 @@ def test_feature_prep_matches_sql(spark, data_root, folder):
     from lakesmith.plans import profiles
     data = os.path.join(data_root, folder)
     assert_same_rows(profiles.ml_feature_prep(spark, data), profiles.ML_FEATURE_PREP_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_matches_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(lake.extract_and_land(spark, data), lake.EXTRACT_AND_LAND_SQL, data)
