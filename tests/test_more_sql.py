@@ -66,3 +66,10 @@ def test_feature_prep_matches_sql(spark, data_root, folder):
 def test_landing_matches_sql(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(lake.extract_and_land(spark, data), lake.EXTRACT_AND_LAND_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_notifications_and_validated_load_match_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(errors.error_notifications(spark, data), errors.ERROR_NOTIFICATIONS_SQL, data)
+    assert_same_rows(lake.lake_validated_load(spark, data), lake.LAKE_VALIDATED_LOAD_SQL, data)
