@@ -328,3 +328,22 @@ LEFT JOIN ip_geo g ON x.ip_address <> '' AND x.ip_address = g.ip_address
 LEFT JOIN product_catalog p ON x.product_id = p.product_id
 LEFT JOIN campaigns c ON x.campaign_id = c.campaign_id
 """
+
+ENRICH_USER_SQL = DECODED_EVENTS_SQL + """
+SELECT e.shard_id, e.sequence_number, e.user_id,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.segment, 'unknown') END AS user_segment,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.tier, 'standard') END AS user_tier,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.region, 'unknown') END AS user_region,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.preferences, MAP {}::MAP(VARCHAR, VARCHAR)) END
+         AS user_preferences,
+       CASE WHEN u.user_id IS NOT NULL THEN
+            CASE WHEN coalesce(u.purchase_count, 1) > 0
+                 THEN 12.0 * coalesce(u.total_spent, 0) / coalesce(u.purchase_count, 1) ELSE 0.0 END END
+         AS user_ltv,
+       CASE WHEN u.user_id IS NOT NULL THEN CAST(least(
+            CASE WHEN u.is_premium THEN 20 ELSE 0 END + CASE WHEN u.referral_count > 0 THEN 10 ELSE 0 END
+            + CASE WHEN u.last_login_days IS NULL OR u.last_login_days < 7 THEN 15 ELSE 0 END, 100) AS INTEGER) END
+         AS behavior_score
+FROM ev e LEFT JOIN user_profiles u ON e.user_id = u.user_id
+WHERE e.decode_error IS NULL
+"""

@@ -23,6 +23,10 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)) or hasattr(v.get("key"), "tolist"):
+            v = dict(zip(list(v["key"]), list(v["value"])))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         if math.isnan(v):
             return None

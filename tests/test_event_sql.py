@@ -55,3 +55,9 @@ def test_more_queries_match_sql(spark, data_root, folder):
 def test_event_enrichment_matches_sql(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     assert_same_rows(enrichment.event_enrichment(spark, data), enrichment.EVENT_ENRICHMENT_SQL, data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrich_user_matches_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same_rows(enrichment.enrich_user(spark, data), enrichment.ENRICH_USER_SQL, data)
