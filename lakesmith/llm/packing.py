@@ -12,6 +12,7 @@ place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,14 +29,16 @@ from lakesmith.sources.tables import read_table
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 #: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Each word is encoded once while it is remembered, in batches of the words that
-    are new in a batch of texts.  Ids come as little-endian unsigned 32-bit bytes.
+    are new in a batch of texts; a comma or full stop behind a letter is a token of
+    its own and capital letters are read as small ones, so both need no new word.
+    Ids come as little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, path: str):
@@ -44,17 +47,30 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [text.encode().split() if text else [] for text in texts]
-        new = list(set().union(*split).difference(self.known))
+        split = [self._words(text.encode()) if text else [] for text in texts]
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-            new = list(set().union(*split))
-        for start in range(0, len(new), 10_000):
-            words = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+            new = set().union(*split)
+        ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
+        self._learn([*new.difference(ended).union(w[:-1] for w in ended).difference(self.known)])
+        if ended:
+            self._learn([mark for mark in (b".", b",") if mark not in self.known])
+        known = self.known
+        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(known.__getitem__, words))
+
+    @staticmethod
+    def _words(data: bytes) -> list[bytes]:
+        """Words with small letters, unless a special token's name could be made by that."""
+        return (data if b"<|" in data else data.lower()).split()
+
+    def _learn(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start:start + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, size: int,

@@ -55,6 +55,14 @@ class RollingHash:
         return mixed(sums)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a fixed bijection)."""
     h = h ^ (h >> np.uint64(33))

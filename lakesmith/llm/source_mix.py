@@ -23,7 +23,7 @@ from lakesmith.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Documents that one task call balances, about.
-CALL_DOCUMENTS = 20_000
+CALL_DOCUMENTS = 5_000
 EDGE = 1e-9
 
 

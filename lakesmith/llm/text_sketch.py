@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakesmith.llm.shared import RollingHash
+from lakesmith.llm.shared import RollingHash, distinct
 
 #: Bytes per shingle.
 WIDTH = 20
@@ -30,8 +30,7 @@ _THRESHOLD = np.uint32(2 ** 32 // SCALE)
 
 def thinned(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a set of 32-bit hashes: sorted, below the threshold or among the smallest."""
-    kept = np.sort(hashes)
-    kept = kept[np.diff(kept, prepend=kept[:1] + np.uint32(1)) != 0]
+    kept = distinct(hashes)
     return kept[:max(LEAST, int(np.searchsorted(kept, _THRESHOLD)))]
 
 
