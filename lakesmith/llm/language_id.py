@@ -67,7 +67,7 @@ class ContextTrees:
             known = total > 0
             escapes = np.where(known, np.log2(np.where(known, total + kinds, 1) / np.where(known, kinds, 1)), 0)
             shorter = trees.costs_of(keys & np.uint32((1 << 8 * order) - 1), order - 1)
-            costs = np.where(seen > 0, np.log2((total + kinds)[above] / np.maximum(seen, 1)), escapes[above] + shorter)
+            costs = np.where(seen > 0, np.log2(np.maximum((total + kinds)[above], 1) / np.maximum(seen, 1)), escapes[above] + shorter)
             for held, new in ((trees.keys, keys), (trees.costs, costs.astype(np.float32)),
                               (trees.contexts, contexts), (trees.escapes, escapes.astype(np.float32))):
                 held.append(new)
