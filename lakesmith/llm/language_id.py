@@ -115,9 +115,11 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .where("text is not null and lang is not null"))
-    share = rows.groupBy("lang").agg((rows_per_language / F.count("*")).alias("share"))
-    sample = (rows.join(share, "lang")
-              .where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text"))
+    shares = {row.lang: rows_per_language / row.n for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    limit = F.lit(0.0)
+    for lang, share in shares.items():
+        limit = F.when(F.col("lang") == lang, F.lit(1e6 * share)).otherwise(limit)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < limit).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
