@@ -16,6 +16,7 @@ import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a task remembers.
-CACHED_WORDS = 800_000
+#: Words whose ids a worker remembers, in about 300 MB.
+CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -73,6 +74,12 @@ class WordEncoder:
             self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which the next tasks use too."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, size: int,
                  keep_ids: bool) -> DataFrame:
     """One row per piece: documents with an end token, cut only where longer than ``size``."""
@@ -80,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, si
              "ids_crc32 long, task int, rank_in_task long" + ", ids binary" * keep_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, ranks, task = WordEncoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encoder, ranks, task = word_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 500):
