@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard base64 alphabet with mandatory '=' padding.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-_B64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+_B64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 # A JSON document whose first non-blank character opens an object.
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 # Text that reads as a decimal or scientific number (commas already removed).

@@ -24,7 +24,8 @@ def iso_local(col) -> Column:
 
 
 def _try_cast(col: Column, type_name: str) -> Column:
-    return col.try_cast(type_name)
+    # The cast alone would read a bare time of day as today's.
+    return F.when(col.rlike(r"^\s*[+-]?\d{4,}-\d{1,2}-\d{1,2}"), col.try_cast(type_name))
 
 
 def is_business_hour(local_ts: Column, first_hour: int = 9, last_hour: int = 17) -> Column:

@@ -63,12 +63,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_columns: Sequence[s
 
 
 def merge_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str],
-                 keep_target: Sequence[str] = ()) -> DataFrame:
+                 keep_target: Sequence[str] = (), null_safe: bool = False) -> DataFrame:
     """Insert new keys and replace every column of existing ones (nulls included).
 
     ``changes`` must hold one row per key.  Columns in ``keep_target`` keep
     the target's value when the key already exists (for example a first
-    creation time).  Without keys the changes are appended.
+    creation time).  Without keys the changes are appended.  Null keys match
+    nothing, as in a database, unless ``null_safe`` makes them equal.
     """
     if not keys:
         return target.unionByName(changes)
@@ -77,7 +78,8 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     s = changes.select(*[F.col(c).alias(f"s__{c}") for c in cols], F.lit(True).alias("s__hit"))
     cond = None
     for k in keys:
-        eq = F.col(f"t__{k}") == F.col(f"s__{k}")
+        old, new = F.col(f"t__{k}"), F.col(f"s__{k}")
+        eq = old.eqNullSafe(new) if null_safe else old == new
         cond = eq if cond is None else cond & eq
     joined = t.join(s, cond, "full_outer")
     t_hit = F.coalesce(F.col("t__hit"), F.lit(False))

@@ -55,6 +55,7 @@ def transform(df: DataFrame, steps: Mapping) -> DataFrame:
         if action == "drop":
             df = cleaning.filter_not_null(df, [column])
         elif action == "fill_default":
+            rule = rule if isinstance(rule, Mapping) else {}
             if "value" not in rule and dict(df.dtypes)[column] != "string":
                 raise ValueError(f"fill_default on non-string column {column!r} needs a value")
             df = cleaning.fill_constant(df, {column: rule.get("value", "")})

@@ -156,13 +156,19 @@ def anomaly_status(value, mean, stddev, n) -> F.Column:
             .otherwise("NORMAL"))
 
 
+def exact_mean(value, frame) -> F.Column:
+    """Mean over a frame; that of equal values is the value itself, without rounding."""
+    low = F.min(value).over(frame)
+    return F.when(low == F.max(value).over(frame), low).otherwise(F.avg(value).over(frame))
+
+
 def rolling_anomaly_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     order = [F.col("event_ts"), sequence_as_number()]
     framed, w = rolling_frames(events, ["user_id", "event_type"], order,
                                time_slice("event_ts"), ANOMALY_HISTORY, chunk_rows)
     prev = w.rowsBetween(-ANOMALY_HISTORY, -1)
     v = F.col("value_normalized")
-    out = framed.withColumns({"__n": F.count(v).over(prev), "__m": F.avg(v).over(prev),
+    out = framed.withColumns({"__n": F.count(v).over(prev), "__m": exact_mean(v, prev),
                               "__s": F.stddev_samp(v).over(prev)})
     enough = F.col("__n") >= 2
     out = out.withColumns({
@@ -212,7 +218,7 @@ def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CH
     prev = w.rowsBetween(-ANOMALY_HISTORY, -1)
     out = framed.withColumns({
         "rolling_avg": F.avg(v).over(w.rowsBetween(-10, 0)),
-        "anomaly_status": anomaly_status(v, F.avg(v).over(prev), F.stddev_samp(v).over(prev),
+        "anomaly_status": anomaly_status(v, exact_mean(v, prev), F.stddev_samp(v).over(prev),
                                          F.count(v).over(prev))})
     return finish_frames(out).select("shard_id", "sequence_number", "user_id", "event_type",
                                      "event_ts", F.col("value_normalized").alias("value"),

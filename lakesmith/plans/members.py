@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.operators import quality
-from lakesmith.operators.sinks import write_counted, write_report_rows
+from lakesmith.operators.sinks import write_files, write_report_rows
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import read_table
 
@@ -111,10 +111,18 @@ def run_lake_zones(sources: Mapping[str, DataFrame], root: str,
     Each source is gated (empty input or a missing required column stops that
     source only), landed in the raw zone with lineage, profiled for nulls into
     a history table, cleaned into the clean zone and summarised into the
-    aggregated zone; every written table's row count is appended to a report.
+    aggregated zone, under the source's name; a rerun replaces its own date only.
+    Every written table's row count is appended to a report.
     Returns ``{source: {"status": ..., "clean_path": ...}}``.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    own_date = F.col("extract_date") == F.lit(extract_date)
+
+    def replace_date(df: DataFrame, path: str) -> int:
+        """Write the run's date, leave the others, and count its rows."""
+        write_files(df, path, partition_by=["extract_date"], options={"partitionOverwriteMode": "dynamic"})
+        return df.sparkSession.read.parquet(path).where(own_date).count()
+
     results: dict = {}
     for name, raw in sources.items():
         try:
@@ -124,21 +132,16 @@ def run_lake_zones(sources: Mapping[str, DataFrame], root: str,
                 continue
             counts = {}
             raw_path = os.path.join(root, "raw", name)
-            counts[f"raw_{name}"] = write_counted(add_lineage(raw, name, run_time, extract_date),
-                                                  raw_path, f"raw_{name}",
-                                                  partition_by=["extract_date"])
-            landed = raw.sparkSession.read.parquet(raw_path).select(*raw.columns)
+            counts[f"raw_{name}"] = replace_date(add_lineage(raw, name, run_time, extract_date), raw_path)
+            landed = raw.sparkSession.read.parquet(raw_path).where(own_date).select(*raw.columns)
             profile = quality.null_profile(landed, name).withColumn("report_time", F.lit(run_time))
             write_report_rows(profile, os.path.join(root, "reports", "quality_history"))
             clean = clean_members(landed, extract_date)
             clean_path = os.path.join(root, "clean", name)
-            counts[f"clean_{name}"] = write_counted(clean, clean_path, f"clean_{name}",
-                                                    partition_by=["extract_date"])
-            clean_back = raw.sparkSession.read.parquet(clean_path)
+            counts[f"clean_{name}"] = replace_date(clean, clean_path)
+            clean_back = raw.sparkSession.read.parquet(clean_path).where(own_date)
             for table, build in SUMMARIES.items():
-                counts[f"agg_{table}"] = write_counted(
-                    build(clean_back), os.path.join(root, "aggregated", table), f"agg_{table}",
-                    partition_by=["extract_date"])
+                counts[f"agg_{table}"] = replace_date(build(clean_back), os.path.join(root, "aggregated", name, table))
             summary = raw.sparkSession.createDataFrame(
                 [(t, n, "success" if n else "empty", run_time) for t, n in counts.items()],
                 "table_name string, row_count bigint, status string, report_time timestamp")

@@ -161,7 +161,7 @@ def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count(amt).alias("amount_count"),
         F.sum(amt).cast("decimal(20,2)").alias("amount_sum"),
-        F.avg(amt).cast("double").alias("amount_avg"),
+        F.avg(amt.cast("double")).alias("amount_avg"),
         F.min(amt).alias("amount_min"),
         F.max(amt).alias("amount_max"))
 
@@ -297,7 +297,7 @@ def load_orders(orders: DataFrame, target: VersionedTable, quarantine_dir: str,
     one -- also against rows already in the table.  One load-log row with
     total, loaded and failed counts is appended.
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
     distinct = orders.dropDuplicates()
     amount = F.col("total_amount")
     tagged = distinct.withColumn("issues", order_issues(amount, F.col("status")))

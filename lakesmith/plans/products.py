@@ -119,14 +119,15 @@ def load_products(feeds: DataFrame, target: VersionedTable, run_dir: str,
     wins all columns.  Quarantined and rejected items are written with
     their reasons and counted in one appended load-log row.
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
     items = explode_items(feeds, keep_null_items=False)
     issues = product_issues(F.col("id"), F.col("price"))
     tagged = items.withColumn("issues", issues)
     quarantined = write_counted(tagged.where(F.size("issues") > 0),
                                 os.path.join(run_dir, "quarantine"), "product_quarantine")
     clean = tagged.where(F.size("issues") == 0).drop("issues")
-    reason = reject_reason(F.col("name"), F.col("category"), F.col("api_source"), F.col("price"))
+    # The table takes categories of any length.
+    reason = reject_reason(F.col("name"), F.lit(None).cast("string"), F.col("api_source"), F.col("price"))
     checked = clean.withColumn("reject_reason", reason)
     rejected = write_counted(checked.where(F.col("reject_reason").isNotNull()),
                              os.path.join(run_dir, "rejects"), "product_rejects")
