@@ -27,11 +27,8 @@ def test_event_processing_delivers_valid_records(spark, sf_mid):
     got = streams.event_processing(spark, sf_mid)
     valid = batch.valid_events(batch.events_of(spark, sf_mid))
     assert got.count() == valid.count()
-    keys = ["shard_id", "sequence_number", "user_id_hash", "value_category"]
-    want = valid.select("shard_id", "sequence_number", F.sha2("user_id", 256).alias("user_id_hash"),
-                        batch.rules_band_value().alias("value_category")) if hasattr(batch, "rules_band_value") else None
-    if want is not None:
-        assert _rows(got, keys) == _rows(want, keys)
+    keys = ["shard_id", "sequence_number", "user_id_hash"]
+    assert _rows(got, keys) == _rows(valid.withColumn("user_id_hash", F.sha2("user_id", 256)), keys)
 
 
 def test_processing_resumes_without_duplicates(spark, data_root, scratch):
