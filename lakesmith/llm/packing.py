@@ -29,8 +29,8 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a worker remembers, in about 300 MB.
-CACHED_WORDS = 1_500_000
+#: Words whose ids a worker remembers, in about 200 MB.
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
