@@ -47,8 +47,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.union(pairs.select("component", "node"))
     least = both.groupBy("node").agg(F.min("component").alias("least"))
     return (both.join(least, "node").where("component > node")
-            .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
-            .distinct())
+            .select(F.col("component").alias("node"), F.least("node", "least").alias("component")))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
