@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions import rules
 from lakesmith.operators import cleaning, quality
-from lakesmith.operators.loads import VersionedTable, latest_per_key, merge_upsert
+from lakesmith.operators.loads import VersionedTable, latest_per_key, merge_upsert, upsert_table
 from lakesmith.operators.sinks import write_counted, write_report_rows
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import read_table, table_path
@@ -460,23 +461,42 @@ UNION ALL SELECT 'product', 'ANY', count(*) FILTER (WHERE m_id OR m_pr OR coales
 ROUTES = {"order": "orders", "product": "products"}
 
 
+def load_routed(records: dict[str, tuple[DataFrame, list[str]]], root: str) -> DataFrame:
+    """Upsert conformed records into the table of their type, and return counts per type.
+
+    ``records`` maps a record type to its rows and the columns that order the
+    rows of one record; the last one wins.  Rows with issues are quarantined.
+    Each type's rows are written once, and both the load and the counts read
+    what was written.  The counts are appended to ``run_log`` under ``root``.
+    """
+    logs = []
+    run_time = dt.datetime.now(dt.timezone.utc)
+    for record_type, (rows, order) in records.items():
+        spark, table_name = rows.sparkSession, ROUTES[record_type]
+        staged_path = new_run_dir(spark, f"staged_{table_name}")
+        rows.write.parquet(staged_path)
+        staged = spark.read.schema(rows.schema).parquet(staged_path)
+        changes = latest_per_key(staged.where(F.size("issues") == 0).drop("issues"), ["record_id"], order)
+        upsert_table(VersionedTable(spark, os.path.join(root, table_name), changes.schema), changes, ["record_id"])
+        logs.append(staged.agg(F.count(F.lit(1)).alias("total"),
+                               F.count_if(F.size("issues") == 0).alias("loaded"),
+                               F.count_if(F.size("issues") > 0).alias("quarantined"))
+                    .select(F.lit(record_type).alias("record_type"), F.lit(table_name).alias("target_table"),
+                            "total", "loaded", "quarantined"))
+    counts = reduce(DataFrame.unionByName, logs)
+    write_report_rows(counts.withColumn("load_timestamp", F.lit(run_time)), os.path.join(root, "run_log"))
+    return counts
+
+
 def orders_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform orders and product items into one record set, quarantine by issue and
-    count the rows each target table receives, per record type."""
-    from lakesmith.operators.rows import route_counts, union_by_name
+    """Conform orders and product items, quarantine by issue, load both tables and
+    count the rows that each one received."""
     from lakesmith.plans.products import conform_items, explode_items
     orders = conform_orders_from(_orders(spark, data_dir))
     items = conform_items(explode_items(read_table(spark, data_dir, "product_feeds"),
                                         keep_null_items=False))
-    records = union_by_name([orders, items.drop("feed_id", "position")])
-    clean = records.where(F.size("issues") == 0)
-    routed = route_counts(clean, "record_type", ROUTES)
-    removed = (records.groupBy("record_type")
-               .agg(F.count_if(F.size("issues") > 0).alias("quarantined"),
-                    F.count(F.lit(1)).alias("total")))
-    return (removed.join(routed, "record_type", "left")
-            .select("record_type", "target_table", "total",
-                    F.coalesce("rows", F.lit(0)).alias("loaded"), "quarantined"))
+    return load_routed({"order": (orders, ["updated_at"]), "product": (items, ["feed_id", "position"])},
+                       new_run_dir(spark, "orders_products_load"))
 
 
 ORDERS_PRODUCTS_LOAD_SQL = """

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from lakesmith.operators.loads import VersionedTable
 from lakesmith.plans import orders, products
 from tests.oracle import assert_same_rows
 
@@ -30,6 +31,25 @@ def test_queries_match_sql(spark, data_root, query, sql, folder):
     assert_same_rows(query(spark, data), sql, data)
 
 
+def test_routed_load_fills_both_tables_and_repeats(spark, sf_small, scratch):
+    rows = orders.conform_orders_from(spark.read.parquet(os.path.join(sf_small, "order_rows.parquet")))
+    feeds = spark.read.parquet(os.path.join(sf_small, "product_feeds.parquet"))
+    items = products.conform_items(products.explode_items(feeds, keep_null_items=False))
+    records = {"order": (rows, ["updated_at"]), "product": (items, ["feed_id", "position"])}
+    for run in (1, 2):
+        counts = {r.record_type: r for r in orders.load_routed(records, scratch).collect()}
+        assert spark.read.parquet(os.path.join(scratch, "run_log")).count() == 2 * run
+        for record_type, (source, order) in records.items():
+            last = {}
+            good = [r for r in source.collect() if not r.issues]
+            for r in sorted(good, key=lambda r: [r[c] for c in order]):
+                last[r.record_id] = [r[c] for c in order]
+            loaded = VersionedTable(spark, os.path.join(scratch, orders.ROUTES[record_type])).read().collect()
+            assert len(loaded) == len(last) and {r.record_id: [r[c] for c in order] for r in loaded} == last
+            assert counts[record_type].loaded == len(good)
+            assert counts[record_type].total == len(good) + counts[record_type].quarantined
+
+
 def test_version_ranks_split_equal_plain(spark, sf_mid):
     from lakesmith.plans.orders import version_ranks
     df = spark.read.parquet(os.path.join(sf_mid, "order_rows.parquet")).select("order_id", "updated_at", "status")
