@@ -43,14 +43,6 @@ def trim_all_strings(df: DataFrame) -> DataFrame:
                        for c, t in ((f.name, f.dataType) for f in df.schema.fields)])
 
 
-def route_counts(df: DataFrame, type_col: str, routes: Mapping[str, str]) -> DataFrame:
-    """Rows per record type with the table each type goes to (null for skipped types)."""
-    target = F.element_at(F.create_map(*[F.lit(x) for kv in routes.items() for x in kv]),
-                          F.col(type_col))
-    return (df.groupBy(type_col).agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("target_table", target))
-
-
 def conform_to_schema(df: DataFrame, ddl: str, lengths: Mapping[str, int] | None = None,
                       required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split rows into those a typed table accepts and those it refuses.
