@@ -10,7 +10,6 @@ strings; the language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from lakesmith.sources.tables import read_table
 ORDER = 3
 #: Documents per language that the counts are taken from, about.
 TRAINING_ROWS = 500
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_strings(text: str, order: int) -> np.ndarray:
@@ -93,7 +91,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code and its probability; ``und`` without letters."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())

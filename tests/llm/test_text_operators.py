@@ -241,7 +241,7 @@ def test_language_on_held_out_texts(spark):
     table = spark.createDataFrame(rows + [(900, None, "en"), (901, "a b", None)], "doc_id long, text string, lang string")
     trees = language_id.train(table.where("doc_id < 100 or doc_id >= 900"))
     assert all(trees.predict(text)[0] == lang for i, text, lang in rows if i >= 100)
-    assert trees.predict(None) == trees.predict("12 .") == ("und", 0.0)
+    assert trees.predict(None) == trees.predict("12 ½ _.") == ("und", 0.0)
     assert all(0 <= trees.predict(t or "")[1] <= 1 for t in ODD)
     assert language_id.train(table.limit(0)).predict("abc") == ("und", 0.0)
 
