@@ -18,6 +18,7 @@ from pyspark.ml.feature import (PCA, MinMaxScaler, OneHotEncoder, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SEED = 42
 
@@ -29,8 +30,9 @@ def index_and_encode(categorical: Sequence[str]) -> list:
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_indexed", handleInvalid="keep",
                                     stringOrderType="frequencyDesc"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_indexed" for c in categorical],
-                                outputCols=[f"{c}_encoded" for c in categorical], dropLast=True))
+    if stages:
+        stages.append(OneHotEncoder(inputCols=[f"{c}_indexed" for c in categorical],
+                                    outputCols=[f"{c}_encoded" for c in categorical], dropLast=True))
     return stages
 
 
@@ -111,3 +113,26 @@ def pca(k: int = 10, input_col: str = "features", output_col: str = "pca_feature
     return PCA(k=k, inputCol=input_col, outputCol=output_col)
 
 
+_METRICS = {"classification": classification_metrics, "regression": regression_metrics,
+            "clustering": clustering_metrics}
+
+
+def train_pipeline(df: DataFrame, path: str, task: str, model: str, numeric: Sequence[str],
+                   categorical: Sequence[str] = (), label: str | None = None,
+                   params: dict | None = None) -> dict[str, float]:
+    """Fit a model with its feature stages, save both as one pipeline and return its metrics.
+
+    Rows without the label or a numeric value are left out.  A fifth of the rows, picked
+    by a hash of their features, is kept from the fit and measured; a clustering has no
+    label and is fitted and measured on all rows.
+    """
+    rows = df.dropna(subset=[*numeric, *([label] if label else [])])
+    train = test = rows
+    if task != "clustering":
+        rows = rows.withColumn("label", F.col(label).cast("double"))
+        held_out = F.pmod(F.xxhash64(*numeric, *categorical), F.lit(5)) == 0
+        train, test = rows.where(~held_out), rows.where(held_out)
+    features = feature_pipeline(numeric, categorical, scale=False).getStages()
+    fitted = Pipeline(stages=[*features, build_model(task, model, params)]).fit(train)
+    fitted.write().overwrite().save(path)
+    return _METRICS[task](fitted.transform(test))

@@ -1,7 +1,8 @@
-"""Config-driven batch job: read, check, transform, aggregate and write.
+"""Config-driven batch job: read, check, transform, aggregate, write and train.
 
 A config names its sources and, per source, the quality checks, the
-transformation steps and the outputs.  Steps run in a fixed order:
+transformation steps, the output and a model to train on that output.  A
+source may also be the output of an earlier one.  Steps run in a fixed order:
 null handling, de-duplication, casts, string rules, timestamp renderings,
 derived columns, windows, aggregation, conditional columns and finally the
 filter, so the filter acts on aggregated rows (like SQL ``HAVING``).
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import strings
-from lakesmith.operators import aggregates, cleaning, quality, windows
+from lakesmith.operators import aggregates, cleaning, ml, quality, windows
 from lakesmith.operators.sinks import write_files
 from lakesmith.session import new_run_dir
 from lakesmith.sources.tables import table_path
@@ -103,12 +104,12 @@ def transform(df: DataFrame, steps: Mapping) -> DataFrame:
 def run_job(spark: SparkSession, config: Mapping, run_dir: str) -> dict[str, str]:
     """Run every source of the config; returns ``{source: written output path}``.
 
-    Each source writes to its own output folder, and its quality report is
-    saved as JSON beside it.
+    Each source writes to its own output folder; its quality report, its model
+    and the model's metrics are saved beside it.
     """
-    written = {}
+    written, outputs = {}, {}
     for name, source in config["data_sources"].items():
-        df = read_source(spark, source)
+        df = read_source(spark, outputs[source["output"]] if "output" in source else source)
         checks = config.get("data_quality", {}).get(name)
         if checks:
             report = quality.quality_suite(
@@ -124,15 +125,25 @@ def run_job(spark: SparkSession, config: Mapping, run_dir: str) -> dict[str, str
         write_files(out, path, fmt=spec.get("format", "parquet"), mode=spec.get("mode", "overwrite"),
                     partition_by=spec.get("partition_by", ()))
         written[name] = path
+        outputs[name] = {"path": path, "format": spec.get("format", "parquet"), "infer_schema": True}
+        model = config.get("models", {}).get(name)
+        if model:
+            metrics = ml.train_pipeline(read_source(spark, outputs[name]),
+                                        os.path.join(run_dir, "models", name), **model)
+            (spark.createDataFrame(list(metrics.items()), "metric string, value double").coalesce(1)
+             .write.mode("overwrite").json(os.path.join(run_dir, "model_metrics", name)))
     return written
 
 
 def example_config(data_dir: str) -> dict:
-    """The order and profile job: order status summary and cleaned profiles."""
+    """The order and profile job: order status summary, cleaned profiles with a model of
+    who is premium, and the size and spending of each segment."""
     return {
         "data_sources": {
             "orders": {"path": table_path(data_dir, "order_rows"), "format": "parquet"},
             "profiles": {"path": table_path(data_dir, "user_profiles"), "format": "parquet"},
+            "segments": {"output": "profiles"},
+            "segment_report": {"output": "segments"},
         },
         "data_quality": {
             "orders": {"duplicate_keys": ["order_id", "updated_at"],
@@ -167,9 +178,17 @@ def example_config(data_dir: str) -> dict:
                 "window_functions": {"spend_rank": {"function": "rank", "partition_by": ["segment"],
                                                     "order_by": ["total_spent"]}},
             },
+            "segments": {"aggregations": {"group_by": ["segment"],
+                                          "aggregations": {"user_id": ["count"], "total_spent": ["avg"]}}},
+            "segment_report": {"derived_columns": {"total_spent_avg": "round(total_spent_avg, 2)"}},
         },
         "outputs": {"orders": {"format": "parquet"},
-                    "profiles": {"format": "parquet", "partition_by": ["segment"]}},
+                    "profiles": {"format": "orc", "partition_by": ["segment"]},
+                    "segments": {"format": "json"},
+                    "segment_report": {"format": "csv"}},
+        "models": {"profiles": {"task": "classification", "model": "logistic_regression",
+                                "numeric": ["total_spent", "purchase_count"],
+                                "categorical": ["segment", "tier", "region"], "label": "is_premium"}},
     }
 
 

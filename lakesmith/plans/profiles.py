@@ -96,6 +96,7 @@ def train_and_score(data: DataFrame, task: str, name: str, params: dict | None =
     scored = model.transform(test)
     metrics = (ml.classification_metrics(scored) if task == "classification"
                else ml.regression_metrics(scored))
+    data.unpersist()
     return scored, metrics, model
 
 
@@ -155,6 +156,7 @@ def _clusters(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     scored = model.transform(feats)
     _metrics_table(spark, name, ml.clustering_metrics(scored)) \
         .write.mode("overwrite").parquet(os.path.join(run, "metrics"))
+    feats.unpersist()
     return scored.select("user_id", F.col("prediction").cast("int").alias("cluster"))
 
 
@@ -214,6 +216,7 @@ def run_training(spark: SparkSession, profiles: DataFrame, config: dict, run_dir
             scored = ml.build_model("clustering", name, params).fit(data).transform(data)
             results += [("clustering", name, k, float(v))
                         for k, v in ml.clustering_metrics(scored).items()]
+        data.unpersist()
     return spark.createDataFrame(results, "task string, model string, metric string, value double")
 
 
@@ -226,15 +229,29 @@ def ml_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fit_premium_scorer(profiles: DataFrame, path: str) -> PipelineModel:
+    """Fit the premium forest and save it together with its feature stages.
+
+    A table that is scored later gets the category indexes of the training
+    rows, whatever categories it holds itself.
+    """
+    rows = feature_rows(profiles)
+    features = fit_features(rows, scale=False)
+    data = (features.transform(rows).where(F.col("is_premium").isNotNull())
+            .withColumn("label", F.col("is_premium").cast("double")))
+    _, _, forest = train_and_score(data, "classification", "random_forest",
+                                   {"num_trees": 100, "max_depth": 5})
+    scorer = PipelineModel([*features.stages, forest])
+    scorer.write().overwrite().save(path)
+    return scorer
+
+
 def ml_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the premium forest, save it, load it back and score every feature row."""
-    from pyspark.ml.classification import RandomForestClassificationModel
-    run = new_run_dir(spark, "ml_batch_scoring")
-    model_dir = os.path.join(run, "model")
-    train_and_score(premium_data(spark, data_dir), "classification", "random_forest",
-                    {"num_trees": 100, "max_depth": 5}, model_dir)
-    loaded = RandomForestClassificationModel.load(model_dir)
-    return loaded.transform(_features(spark, data_dir)).select("user_id", "prediction")
+    """Fit and save the premium scorer, load it back and score every feature row."""
+    profiles = _profiles(spark, data_dir)
+    path = os.path.join(new_run_dir(spark, "ml_batch_scoring"), "scorer")
+    fit_premium_scorer(profiles, path)
+    return PipelineModel.load(path).transform(feature_rows(profiles)).select("user_id", "prediction")
 
 
 # Expected results, stated as DuckDB SQL over the same tables.
