@@ -29,8 +29,8 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a worker remembers, in about 50 MB.
-CACHED_WORDS = 250_000
+#: Words whose ids a worker remembers, in about 130 MB.
+CACHED_WORDS = 690_000
 
 
 class WordEncoder:
