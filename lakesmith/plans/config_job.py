@@ -21,6 +21,7 @@ from lakesmith.functions import strings
 from lakesmith.operators import aggregates, cleaning, ml, quality, windows
 from lakesmith.operators.sinks import write_files
 from lakesmith.session import new_run_dir
+from lakesmith.sources.files import read_files
 from lakesmith.sources.tables import table_path
 
 _STEPS = ("null_handling", "duplicate_handling", "type_conversions", "string_transformations",
@@ -28,21 +29,12 @@ _STEPS = ("null_handling", "duplicate_handling", "type_conversions", "string_tra
           "conditional_logic", "filter_conditions")
 _STRING_RULES = {"trim": strings.trim_spaces, "uppercase": F.upper, "lowercase": F.lower,
                  "remove_special_chars": strings.remove_special}
-_READERS = ("parquet", "json", "csv", "orc")
 
 
 def read_source(spark: SparkSession, source: Mapping) -> DataFrame:
-    """Read one configured source: ``{path, format='parquet', options, schema}``."""
-    fmt = source.get("format", "parquet")
-    if fmt not in _READERS:
-        raise ValueError(f"unknown format {fmt!r}")
-    reader = spark.read.options(**source.get("options", {}))
-    if source.get("schema"):
-        reader = reader.schema(source["schema"])
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema",
-                                                        str(source.get("infer_schema", False)).lower())
-    return reader.format(fmt).load(source["path"])
+    """Read one configured source: ``{path, format='parquet', options, schema, infer_schema}``."""
+    return read_files(spark, source["path"], source.get("format", "parquet"), source.get("options"),
+                      source.get("schema"), infer_csv_types=source.get("infer_schema", False))
 
 
 def transform(df: DataFrame, steps: Mapping) -> DataFrame:
