@@ -274,6 +274,12 @@ def test_repeated_lines_go(spark):
     assert line_dedupe.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_short_repeated_lines_go(spark):
+    docs = docs_of(spark, ["Contents\n-\nab\n7", "Contents\n-\nac\n7", "ab\n* * *\n名", "名\n* * *\nOur contents"])
+    rows = {r.doc_id: r.text for r in line_dedupe.without_repeated_lines(docs).collect()}
+    assert rows == {0: "Contents\n-\nab\n7", 1: "-\nac", 2: "* * *\n名", 3: "* * *\nOur contents"}
+
+
 def test_pipeline_stages_keep_columns(spark, sf_small):
     docs = docs_of(spark, ODD + [prose(i, 80) for i in range(200, 240)])
     for table in (docs, docs.limit(0)):
