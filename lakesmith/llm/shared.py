@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakesmith.session import new_run_dir
 
@@ -24,6 +27,18 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let each action free its shuffle files as it ends, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
@@ -31,20 +46,21 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class RollingHash:
-    """64-bit hashes of every window of ``width`` bytes, in a few array steps for any width."""
+    """64-bit hashes of every window of ``width`` bytes or numbers, in a few array steps for any width."""
 
     def __init__(self, width: int):
         self.width = width
         self._up = self._down = np.empty(0, np.uint64)
 
-    def windows(self, data: bytes) -> np.ndarray:
+    def windows(self, data: bytes | np.ndarray) -> np.ndarray:
         """Hashes in text order; shorter data is one window, empty data has none."""
-        if not data:
+        if not len(data):
             return np.empty(0, np.uint64)
         n = len(data)
         if n > len(self._up):
             self._up, self._down = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
-        terms = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * self._up[:n]
+        units = np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data
+        terms = (units.astype(np.uint64) + np.uint64(1)) * self._up[:n]
         sums = np.cumsum(terms, dtype=np.uint64)
         if n > self.width:
             heads = sums[self.width - 1:].copy()

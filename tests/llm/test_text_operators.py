@@ -280,6 +280,16 @@ def test_short_repeated_lines_go(spark):
     assert rows == {0: "Contents\n-\nab\n7", 1: "-\nac", 2: "* * *\n名", 3: "* * *\nOur contents"}
 
 
+def test_lines_with_one_changed_letter_go(spark):
+    lines = [prose(300 + i, 20)[:50 + i] for i in range(29)]
+    changed = [line[:25] + "é" + line[26:] for line in lines]
+    docs = docs_of(spark, ["\n".join(lines), "\n".join(changed), prose(400, 12)])
+    rows = {r.doc_id: r.text for r in line_dedupe.without_repeated_lines(docs).collect()}
+    assert rows[0] == "\n".join(lines) and rows[2] == prose(400, 12)
+    # Signatures miss a pair at the limit now and then.
+    assert sum(line in changed for line in rows[1].split("\n")) <= 1
+
+
 def test_pipeline_stages_keep_columns(spark, sf_small):
     docs = docs_of(spark, ODD + [prose(i, 80) for i in range(200, 240)])
     for table in (docs, docs.limit(0)):
