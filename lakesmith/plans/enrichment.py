@@ -190,11 +190,11 @@ CELL_DEGREES = 1.0
 
 
 def cell_key(lat, lon, step: float = CELL_DEGREES) -> F.Column:
-    """``'<floor(lat/step)>:<floor(lon/step)>'``; null without both coordinates."""
+    """``'<floor(lat/step)>_<floor(lon/step)>'``; null without both coordinates."""
     la = F.col(lat) if isinstance(lat, str) else lat
     lo = F.col(lon) if isinstance(lon, str) else lon
     return F.when(la.isNotNull() & lo.isNotNull(),
-                  F.concat_ws(":", F.floor(la / step).cast("string"), F.floor(lo / step).cast("string")))
+                  F.concat_ws("_", F.floor(la / step).cast("string"), F.floor(lo / step).cast("string")))
 
 
 LOCATION_ATTRIBUTES = {
@@ -243,6 +243,20 @@ def enrich_weather_from(events: DataFrame, geo: DataFrame, weather: DataFrame,
 def decoded_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir).select("shard_id", "sequence_number", "ip_address", "lat", "lon")
 
+
+def enrich_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location attributes of every event with coordinates."""
+    ev = decoded_with_coordinates(spark, data_dir).drop("ip_address")
+    return enrich_location_from(ev, read_table(spark, data_dir, "locations"))
+
+
+def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather at the city, or else the coordinates, of every event that has either."""
+    weather = enrich_weather_from(decoded_with_coordinates(spark, data_dir), read_table(spark, data_dir, "ip_geo"),
+                                  read_table(spark, data_dir, "weather"))
+    return weather.select("shard_id", "sequence_number", "city", "cell", *WEATHER_ATTRIBUTES)
+
+
 ENRICH_GEO_SQL = DECODED_EVENTS_SQL + """
 SELECT e.shard_id, e.sequence_number, e.ip_address,
        CASE WHEN g.ip_address IS NOT NULL THEN coalesce(g.country, 'unknown') END AS country,

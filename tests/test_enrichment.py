@@ -61,3 +61,27 @@ def test_event_enrichment_runs(spark, sf_small):
     df = enrichment.event_enrichment(spark, sf_small)
     assert df.columns == enrichment.ENRICHED_COLUMNS
     assert df.count() > 0
+
+
+def test_location_and_weather_lookups(spark):
+    # Invented events and places.
+    events = spark.createDataFrame(
+        [("a", "1.1.1.1", 12.5, -3.2), ("b", None, 12.5, -3.2), ("c", "2.2.2.2", 50.0, 8.0), ("d", None, None, None)],
+        "sequence_number string, ip_address string, lat double, lon double")
+    geo = spark.createDataFrame([("1.1.1.1", "X", "R", "Ashmere", "UTC", "I")],
+                                "ip_address string, country string, region string, city string, timezone string, isp string")
+    locations = spark.createDataFrame([("12_-4", "rural", None, ["Tower"])],
+                                      "cell string, type string, category string, landmarks array<string>")
+    weather = spark.createDataFrame([("Ashmere", "rain", 8.0, 90.0), ("12_-4", "sunny", 25.0, None)],
+                                    "place string, condition string, temperature double, humidity double")
+    found = enrichment.enrich_location_from(events, locations).collect()
+    assert {r.sequence_number: (r.location_type, r.location_category, r.nearby_landmarks) for r in found} == {
+        "a": ("rural", "unknown", ["Tower"]), "b": ("rural", "unknown", ["Tower"]), "c": (None, None, None)}
+    found = enrichment.enrich_weather_from(events, geo, weather).collect()
+    assert {r.sequence_number: (r.weather_condition, r.temperature, r.humidity) for r in found} == {
+        "a": ("rain", 8.0, 90.0), "b": ("sunny", 25.0, 0.0), "c": (None, None, None)}
+
+
+def test_events_find_locations_and_weather(spark, sf_small):
+    assert enrichment.enrich_location(spark, sf_small).where("location_type is not null").count() > 0
+    assert enrichment.enrich_weather(spark, sf_small).where("weather_condition is not null").count() > 0
