@@ -8,6 +8,7 @@ failing validation check (see ``operators.events``).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -208,9 +209,10 @@ def user_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Batch form of the stateful stream: per user and type in arrival order, the rolling
-    mean of eleven values and the anomaly flag against up to one hundred earlier values."""
+def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                                 more: Sequence[str] = ()) -> DataFrame:
+    """Per user and type in arrival order, the rolling mean of eleven values and the anomaly
+    flag against up to one hundred earlier values; columns named in ``more`` stay."""
     order = [F.col("arrival_ts"), sequence_as_number()]
     framed, w = rolling_frames(events, ["user_id", "event_type"], order,
                                time_slice("arrival_ts"), ANOMALY_HISTORY, chunk_rows)
@@ -222,7 +224,7 @@ def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CH
                                          F.count(v).over(prev))})
     return finish_frames(out).select("shard_id", "sequence_number", "user_id", "event_type",
                                      "event_ts", F.col("value_normalized").alias("value"),
-                                     "rolling_avg", "anomaly_status")
+                                     "rolling_avg", "anomaly_status", *more)
 
 
 def stream_dedupe_of(records: DataFrame) -> DataFrame:

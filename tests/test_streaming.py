@@ -92,6 +92,24 @@ def test_rolling_stream_equals_batch(spark, sf_mid):
         assert g[k].anomaly_status == r.anomaly_status
 
 
+def test_rolling_history_carries_over_batches(spark, sf_mid, tmp_path):
+    records = spark.read.parquet(os.path.join(sf_mid, "stream_records.parquet")).orderBy("arrival_ts").toPandas()
+    table, run = tmp_path / "stream_records.parquet", str(tmp_path / "run")
+    table.mkdir()
+    half = len(records) // 2
+    for i, part in enumerate((records[:half], records[half:])):
+        part.to_parquet(table / f"{i}.parquet", coerce_timestamps="us")
+        streams.run_rolling_analytics(spark, str(tmp_path), run, chunk_rows=150)
+    got = spark.read.parquet(os.path.join(run, "output"))
+    ev = batch.valid_events(batch.events_of(spark, sf_mid)).where("value_normalized is not null")
+    want = batch.arrival_rolling_analytics_of(ev)
+    rows = [{(r.shard_id, r.sequence_number): (round(r.rolling_avg, 6), r.anomaly_status) for r in t.collect()}
+            for t in (got, want)]
+    assert rows[0] == rows[1]
+    kept = spark.read.parquet(os.path.join(run, "history", "batch=1")).groupBy("user_id", "event_type").count()
+    assert kept.agg({"count": "max"}).first()[0] == 100
+
+
 def test_stream_dedupe_equals_exact_batch(spark, data_root):
     for folder in ("sf0.01", "odd"):
         data = os.path.join(data_root, folder)
