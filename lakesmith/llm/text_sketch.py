@@ -20,8 +20,8 @@ from lakesmith.llm.shared import RollingHash, distinct
 
 #: Bytes per shingle.
 WIDTH = 20
-#: One hash in so many is below the threshold.
-SCALE = 64
+#: One hash in so many is below the threshold: about ten of a text of 100 characters.
+SCALE = 8
 #: Smallest hashes that are held in any case.
 LEAST = 32
 

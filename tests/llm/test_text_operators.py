@@ -259,6 +259,13 @@ def test_sketch_estimates_containment():
     assert text_sketch.containment(text_sketch.sketch(None, rolling), text_sketch.sketch("", rolling)) == 1
 
 
+def test_sketch_finds_a_short_text_in_a_very_long_one():
+    rolling, long = RollingHash(text_sketch.WIDTH), prose(1, 40_000)
+    whole = text_sketch.sketch(long, rolling)
+    starts = range(0, 150_000, 1_500)
+    assert all(text_sketch.containment(text_sketch.sketch(long[at:at + 100], rolling), whole) == 1 for at in starts)
+
+
 def test_repeated_lines_go(spark):
     base = [prose(i, 30) for i in range(40)]
     near = [line.rsplit(" ", 1)[0] + " changed" for line in base]
