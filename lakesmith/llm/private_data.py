@@ -93,7 +93,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
             found.append((start, host.end(), "email"))
             done = at = host.end()
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(digits := part.lstrip("0")) < 4 and int(digits or 0) <= 255 for part in match[0].split(".")):
             found.append((*match.span(), "ip"))
     for match in CARD.finditer(text):
         digits = _digits(match[0]) if len(match[0]) < 40 else ""

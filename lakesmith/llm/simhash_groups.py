@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import connected_components
-from lakesmith.llm.shared import landed
+from lakesmith.llm.shared import landed, unused_name
 from lakesmith.sources.tables import read_table
 
 SEED = 42
@@ -169,6 +169,21 @@ def close_links(values: DataFrame, column: str, radius: int) -> DataFrame:
             .applyInPandas(links, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``id, value, root, component_id`` of each document: its fingerprint and its group's least fingerprint and id."""
+    marked = landed(docs.select(F.col(id_col).alias("id"),
+                                fingerprints(F.col(text_col), shingle_words).alias("value")), "fingerprints")
+    values = marked.groupBy("value").agg(F.min("id").alias("first_id"))
+    values = landed(values, "distinct-fingerprints")
+    roots = connected_components(close_links(values.select("value"), "value", max_bits), "a", "b")
+    rooted = (values.join(roots, F.col("value") == F.col("node"), "left")
+              .withColumn("root", F.coalesce("component", "value")))
+    least = rooted.where("component is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
+    groups = (rooted.join(least, "root", "left")
+              .select("value", "root", F.coalesce("least_id", "first_id").alias("component_id")))
+    return marked.join(groups, "value").select("id", "value", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``id, fingerprint, component_id``: one row per document.
@@ -180,17 +195,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest, unless its component has no other id.  An empty table gives an
     empty result.
     """
-    marked = landed(docs.select(F.col(id_col).alias("id"),
-                                fingerprints(F.col(text_col), shingle_words).alias("value")), "fingerprints")
-    values = marked.groupBy("value").agg(F.min("id").alias("first_id"))
-    values = landed(values, "distinct-fingerprints")
-    roots = connected_components(close_links(values.select("value"), "value", max_bits), "a", "b")
-    rooted = (values.join(roots, F.col("value") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("component", "value")))
-    least = rooted.where("component is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    groups = (rooted.join(least, "root", "left")
-              .select("value", F.coalesce("least_id", "first_id").alias("component_id")))
-    return (marked.join(groups, "value")
+    return (_grouped(docs, id_col, text_col, shingle_words, max_bits)
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 
@@ -203,13 +208,20 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id, all columns unchanged.
 
-    Where rows share that id, one of them stays.  Documents without an id stay,
-    since their group cannot name them.
+    Where different texts share an id, each is judged with its own group; of equal
+    rows one stays.  Documents without an id stay, since their group cannot name them.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    first = (groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-             .select(F.col("doc_id").alias("_first_id"), F.col("copies").alias("_copies")))
-    kept = docs.join(first, F.col("doc_id") == F.col("_first_id"))
-    single = kept.where("_copies = 1").select(*docs.columns)
-    again = kept.where("_copies > 1").select(*docs.columns).dropDuplicates(["doc_id"])
-    return single.union(again).union(docs.where("doc_id is null"))
+    id_name, value_name = (unused_name(docs, name) for name in ("first_id", "fingerprint"))
+    groups = landed(_grouped(docs, "doc_id", "text", shingle_words, max_bits).where("id is not null"), "grouped")
+    first = groups.groupBy("root").agg(F.min(F.struct("id", "value")).alias("first")).select("first.*")
+    rows = groups.groupBy("id").agg(F.count("*").alias("n"))
+    first = landed(first.join(rows, "id").select(F.col("id").alias(id_name), F.col("value").alias(value_name), "n"), "first-of-groups")
+    single = first.where("n = 1").select(id_name)
+    shared = first.where("n > 1").drop("n")
+    alone = docs.join(single, F.col("doc_id") == F.col(id_name)).select(*docs.columns)
+    # Few ids stand for several rows; those rows' fingerprints tell which of them was chosen.
+    again = docs.join(shared.select(id_name).distinct(), F.col("doc_id") == F.col(id_name), "left_semi")
+    chosen = (again.withColumn(value_name, fingerprints(F.col("text"), shingle_words))
+              .join(shared.withColumnRenamed(id_name, "doc_id"), ["doc_id", value_name])
+              .dropDuplicates(["doc_id", value_name]).select(*docs.columns))
+    return alone.union(chosen).union(docs.where("doc_id is null"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakesmith.llm.shared import landed
+from lakesmith.llm.shared import landed, unused_name
 from lakesmith.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -142,7 +142,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share an id are drawn together, as one document of their joint size.
     """
-    shares = mix(docs)
-    copies = shares.groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    id_name, copies, copy = (unused_name(docs, name) for name in ("drawn_id", "copies", "copy"))
+    shares = mix(docs).groupBy(F.col("doc_id").alias(id_name)).agg(F.max("copies").alias(copies))
+    return (docs.join(shares, F.col("doc_id").eqNullSafe(F.col(id_name))).where(F.col(copies) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))

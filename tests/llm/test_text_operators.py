@@ -78,6 +78,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least))
 
 
+def test_texts_with_one_id_are_judged_apart(spark):
+    texts = [(5, prose(1, 90)), (5, prose(2, 90)), (5, prose(1, 90)), (9, prose(2, 90)), (7, prose(1, 90)), (8, prose(3, 90)), (None, "x")]
+    docs = spark.createDataFrame([(*t, 1, 2) for t in texts], "doc_id long, text string, first_id int, fingerprint int")
+    kept = simhash_groups.one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [texts[0], texts[1], texts[5], texts[6]], key=str)
+
+
+def test_helper_columns_never_clash(spark):
+    docs = docs_of(spark, [prose(i, 30) for i in range(6)]).selectExpr(
+        "*", "1 places", "2 doc", "3 copies", "4 copy", "5 drawn_id", "6 _places", "7 _copies", "8 _first_id")
+    for stage in (line_dedupe.without_repeated_lines, source_mix.mixed_documents):
+        found = stage(docs)
+        assert found.columns == docs.columns and found.where("places = 1 and copies = 3 and doc = 2").count() == found.count() > 0
+
+
 @pytest.mark.parametrize("radius", [2, 4])
 def test_vantage_tree_finds_every_close_pair(radius):
     pick = np.random.default_rng(3)
@@ -226,6 +243,11 @@ def test_personal_data_patterns():
         assert private_data.pattern_spans(text) == sorted(want, key=lambda s: (s[0], private_data.KINDS.index(s[2])))
 
 
+def test_very_long_numbers_are_read():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert [s[2] for s in private_data.pattern_spans(text)] == ["ip"]
+
+
 def test_personal_data_field_adds_other_spellings():
     # Invented numbers and names.
     texts = ["please phone 555-444-1234 now", "write to bob (at) example.org today", "in 1999 there were 12.5 of 5555555555",
