@@ -58,11 +58,15 @@ class BucketedTable:
         if done is not None and mark <= done:
             return
         bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets))
-        touched = {r[0] for r in changes.select(bucket).distinct().collect()}
         load = uuid.uuid4().hex[:12]
         path = os.path.join(self.root, "data", f"load={load}")
-        (spread_by(merged(self.read(touched), changes).withColumn(BUCKET, bucket), BUCKET)
-         .write.partitionBy(BUCKET).parquet(path))
+        changes.persist()
+        try:
+            touched = {r[0] for r in changes.select(bucket).distinct().collect()}
+            (spread_by(merged(self.read(touched), changes).withColumn(BUCKET, bucket), BUCKET)
+             .write.partitionBy(BUCKET).parquet(path))
+        finally:
+            changes.unpersist()
         written = {int(name.split("=")[1]) for name in fs.list_names(self.spark, path) if name.startswith(BUCKET)}
         kept = [(r.bucket, r.load, mark) for r in self._index.read().collect() if r.load and r.bucket not in touched]
         # A row without a load keeps the mark of a table without rows.

@@ -142,14 +142,6 @@ def first_per_key(df: DataFrame, key_columns: Sequence[str],
     return picked.select("__row.*")
 
 
-def last_per_key(df: DataFrame, key_columns: Sequence[str], order_columns: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order_columns`` per key (the last version)."""
-    cols = df.columns
-    picked = (df.groupBy(*key_columns)
-              .agg(F.max_by(F.struct(*cols), F.struct(*order_columns)).alias("__row")))
-    return picked.select("__row.*")
-
-
 def cast_columns(df: DataFrame, conversions: Mapping[str, str]) -> DataFrame:
     """Cast columns; values that do not convert become null instead of failing."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in conversions.items()})

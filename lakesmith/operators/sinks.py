@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "json", "csv", "orc", "text")
+# Quotes are doubled, and white space around a value belongs to it.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def spread_by(df: DataFrame, *cols: str, min_partitions: int = 64) -> DataFrame:
@@ -31,7 +33,7 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     """
     opts = dict(options or {})
     if fmt == "csv":
-        opts.setdefault("header", "true")
+        opts = CSV_OPTIONS | opts
     if compression:
         opts["compression"] = compression
     if partition_by and shuffle_by_partition:

@@ -67,13 +67,10 @@ def update_history(rows: DataFrame, changes: DataFrame, table: BucketedTable) ->
     """
     if table.mark() is None:
         table.merge(first_versions(rows), lambda _, first: first, SNAPSHOT)
-    pending = changes.where(F.col("change_seq") > F.lit(table.mark())).persist()
-    try:
-        top = pending.agg(F.max("change_seq")).first()[0]
-        if top is not None:
-            table.merge(pending, with_changes, top)
-    finally:
-        pending.unpersist()
+    pending = changes.where(F.col("change_seq") > F.lit(table.mark()))
+    top = pending.agg(F.max("change_seq")).first()[0]
+    if top is not None:
+        table.merge(pending, with_changes, top)
     return table.read().where("version > 0")
 
 

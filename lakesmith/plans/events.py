@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions import timefmt
@@ -84,15 +84,14 @@ def event_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.stddev_samp(v).alias("value_stddev"), F.var_samp(v).alias("value_variance")))
 
 
-def hourly_value_windows(valid: DataFrame) -> DataFrame:
-    """Hourly tumbling windows of event time per event type (batch or stream)."""
+def hourly_value_windows(valid: DataFrame, *more: Column) -> DataFrame:
+    """Hourly tumbling windows of event time per event type, with any further aggregates."""
     v = F.col("value_normalized")
     return (valid.where(F.col("event_ts").isNotNull())
             .groupBy(F.window("event_ts", "1 hour").alias("w"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"), F.sum(v).alias("value_sum"),
-                 F.avg(v).alias("value_avg"), F.max(v).alias("value_max"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "event_type", "events", "value_sum", "value_avg", "value_max"))
+                 F.avg(v).alias("value_avg"), F.max(v).alias("value_max"), *more)
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w"))
 
 
 # Calendar context ----------------------------------------------------------------

@@ -19,11 +19,11 @@ from lakesmith.operators.events import RECORD_KEYS, RECORD_SCHEMA, with_event_fi
 from lakesmith.operators.lookups import left_lookup
 from lakesmith.plans.enrichment import (GEO_ATTRIBUTES, LOCATION_ATTRIBUTES, WEATHER_ATTRIBUTES, cell_key,
                                         enrich_campaign_from, enrich_market_from, enrich_product_from, enrich_user_from)
-from lakesmith.plans.events import calendar_columns
+from lakesmith.plans.events import calendar_columns, hourly_value_windows
 from lakesmith.session import new_run_dir
 from lakesmith.sources import fs
 from lakesmith.sources.tables import read_table
-from lakesmith.streaming.runner import run_batches, stream_table
+from lakesmith.streaming.runner import run_batches, stream_table, write_late_rows
 
 IDENTITY = "shard_id string, sequence_number string, arrival_day string, batch_id int"
 
@@ -48,8 +48,11 @@ def new_records(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
 
 
 def run_live(spark: SparkSession, data_dir: str, run_dir: str, handle: Callable[[DataFrame, int], None],
-             files_per_batch: int | None = None) -> None:
-    """Give ``handle`` the new records of each micro-batch; go on where the last run in ``run_dir`` stopped."""
+             files_per_batch: int | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream):
+    """Give ``handle`` the new records of each micro-batch; go on where the last run in ``run_dir`` stopped.
+
+    ``prepare`` adds columns to the stream.  Returns the finished query.
+    """
     def new_only(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -57,8 +60,8 @@ def run_live(spark: SparkSession, data_dir: str, run_dir: str, handle: Callable[
         finally:
             batch.unpersist()
 
-    run_batches(stream_table(spark, data_dir, "stream_records", RECORD_SCHEMA, files_per_batch),
-                os.path.join(run_dir, "checkpoint"), new_only)
+    stream = stream_table(spark, data_dir, "stream_records", RECORD_SCHEMA, files_per_batch)
+    return run_batches(prepare(stream), os.path.join(run_dir, "checkpoint"), new_only)
 
 
 # Enrichment -------------------------------------------------------------------------------
@@ -183,11 +186,7 @@ def run_sessions(spark: SparkSession, data_dir: str, run_dir: str, files_per_bat
     table = BucketedTable(spark, os.path.join(run_dir, "sessions"), SESSIONS, ["user_id"], buckets)
 
     def merge(records: DataFrame, batch_id: int) -> None:
-        stretches = event_stretches(records).persist()
-        try:
-            table.merge(stretches, joined_sessions, batch_id)
-        finally:
-            stretches.unpersist()
+        table.merge(event_stretches(records), joined_sessions, batch_id)
 
     run_live(spark, data_dir, run_dir, merge, files_per_batch)
     return table.read()
@@ -196,3 +195,44 @@ def run_sessions(spark: SparkSession, data_dir: str, run_dir: str, files_per_bat
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of all users, split by half an hour without an event."""
     return run_sessions(spark, data_dir, new_run_dir(spark, "user_sessions"))
+
+
+# Value windows ----------------------------------------------------------------------------
+
+VALUE_WINDOW_WATERMARK = "3 days"
+VALUE_WINDOWS = ("window_start timestamp, window_end timestamp, event_type string, events bigint, "
+                 "value_sum double, value_avg double, value_max double, valued bigint")
+
+
+def joined_windows(windows: DataFrame, more: DataFrame) -> DataFrame:
+    """The totals of equal windows together."""
+    total = F.sum("value_sum")
+    return (windows.unionByName(more).groupBy("window_start", "window_end", "event_type")
+            .agg(F.sum("events").alias("events"), total.alias("value_sum"), (total / F.nullif(F.sum("valued"), F.lit(0))).alias("value_avg"),
+                 F.max("value_max").alias("value_max"), F.sum("valued").alias("valued")))
+
+
+def run_value_windows(spark: SparkSession, data_dir: str, run_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Add what the stream holds to the table of hourly windows and return it; run again to go on.
+
+    Each micro-batch adds to the windows of its events, so even one later than the
+    watermark counts; ``late_rows`` reports what the stream dropped as too late.
+    """
+    table = BucketedTable(spark, os.path.join(run_dir, "windows"), VALUE_WINDOWS, ["window_start", "event_type"], 8)
+
+    def typed(stream: DataFrame) -> DataFrame:
+        events = with_event_fields(decode_records(stream.repartition(*RECORD_KEYS))).drop("payload")
+        return events.withWatermark("event_ts", VALUE_WINDOW_WATERMARK)
+
+    def merge(records: DataFrame, batch_id: int) -> None:
+        valid = records.where("error IS NULL")
+        table.merge(hourly_value_windows(valid, F.count("value_normalized").alias("valued")), joined_windows, batch_id)
+
+    query = run_live(spark, data_dir, run_dir, merge, files_per_batch, typed)
+    write_late_rows(spark, query, os.path.join(run_dir, "late_rows"))
+    return table.read().drop("valued")
+
+
+def event_value_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time windows per event type over the whole stream."""
+    return run_value_windows(spark, data_dir, new_run_dir(spark, "event_value_windows"))

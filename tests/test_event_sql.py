@@ -30,9 +30,10 @@ def test_event_queries_match_sql(spark, data_root, query, sql, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_queries_match_sql(spark, data_root, folder):
     from lakesmith.streaming import events as streams
+from lakesmith.streaming import live
     data = os.path.join(data_root, folder)
     assert_same_rows(streams.stream_decode(spark, data), events.STREAM_DECODE_SQL, data)
-    assert_same_rows(streams.event_value_windows(spark, data), events.EVENT_VALUE_WINDOWS_SQL, data)
+    assert_same_rows(live.event_value_windows(spark, data), events.EVENT_VALUE_WINDOWS_SQL, data)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -45,6 +46,7 @@ def test_batch_metrics_match_sql(spark, data_root, folder):
 def test_more_queries_match_sql(spark, data_root, folder):
     from lakesmith.plans import lake, orders
     from lakesmith.streaming import events as streams
+from lakesmith.streaming import live
     data = os.path.join(data_root, folder)
     assert_same_rows(streams.stream_keyed_republish(spark, data), events.STREAM_KEYED_REPUBLISH_SQL, data)
     assert_same_rows(lake.csv_strict_rows(spark, data), lake.CSV_STRICT_ROWS_SQL, data)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.plans import events as batch
 from lakesmith.streaming import events as streams
+from lakesmith.streaming import live
 
 
 def _rows(df, cols):
@@ -54,7 +55,7 @@ def test_processing_resumes_without_duplicates(spark, data_root, scratch):
 
 
 def test_value_windows_equal_batch(spark, sf_mid):
-    got = streams.event_value_windows(spark, sf_mid)
+    got = live.event_value_windows(spark, sf_mid)
     want = batch.hourly_value_windows(batch.valid_events(batch.events_of(spark, sf_mid)))
     cols = ["window_start", "event_type", "events"]
     assert _rows(got, cols) == _rows(want, cols)
