@@ -61,16 +61,16 @@ def test_value_windows_equal_batch(spark, sf_mid):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_rolling_stream_matches_update_rule(spark, sf_small):
-    import numpy as np
-    got = streams.event_rolling_analytics(spark, sf_small).toPandas()
-    assert len(got) > 0
-    means, flags, tail = streams.rolling_update(np.array([5.0, 5.0, 6.0]), [])
-    assert flags == ["NORMAL", "NORMAL", "ANOMALY"]
-    means, flags, tail = streams.rolling_update(np.arange(1.0, 13.0), [])
-    assert means[-1] == 7.0
-    m2, f2, _ = streams.rolling_update(np.array([500.0]), [5.0])
-    assert f2 == ["NORMAL"]
+def test_rolling_rule_on_known_values(spark, sf_small):
+    assert streams.event_rolling_analytics(spark, sf_small).count() > 0
+    series = {"a": [5.0, 5.0, 6.0], "b": [float(i) for i in range(1, 13)], "c": [5.0, 500.0]}
+    rows = [("s", f"{i}", user, "view", i, value) for user, values in series.items() for i, value in enumerate(values)]
+    events = (spark.createDataFrame(rows, "shard_id string, sequence_number string, user_id string, event_type string, i int, value_normalized double")
+              .withColumn("arrival_ts", F.timestamp_seconds("i")).withColumn("event_ts", F.col("arrival_ts")).drop("i"))
+    found = {(r.user_id, int(r.sequence_number)): r for r in batch.arrival_rolling_analytics_of(events, 150).collect()}
+    assert [found["a", i].anomaly_status for i in range(3)] == ["NORMAL", "NORMAL", "ANOMALY"]
+    assert found["b", 11].rolling_avg == 7.0
+    assert found["c", 1].anomaly_status == "NORMAL"
 
 
 def test_keyed_republish(spark, sf_small):
