@@ -155,12 +155,16 @@ def _totals() -> list[Column]:
             F.bool_or("purchased").alias("purchased")]
 
 
-def event_stretches(records: DataFrame) -> DataFrame:
+def typed_events(stream: DataFrame) -> DataFrame:
+    """Decoded records with their event fields; done on the stream, a cached batch holds the results."""
+    return with_event_fields(decode_records(stream.repartition(*RECORD_KEYS))).drop("payload")
+
+
+def event_stretches(events: DataFrame) -> DataFrame:
     """Valid events in the form of sessions: those of a user in one half hour of the clock belong together.
 
     This leaves at most 48 rows a day of any user, however many events they send.
     """
-    events = with_event_fields(decode_records(records.repartition(*RECORD_KEYS)))
     slot = F.floor(F.unix_micros("event_ts") / (SESSION_GAP_MINUTES * 60_000_000))
     return (events.where("error IS NULL AND event_ts IS NOT NULL")
             .select("user_id", F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
@@ -188,7 +192,7 @@ def run_sessions(spark: SparkSession, data_dir: str, run_dir: str, files_per_bat
     def merge(records: DataFrame, batch_id: int) -> None:
         table.merge(event_stretches(records), joined_sessions, batch_id)
 
-    run_live(spark, data_dir, run_dir, merge, files_per_batch)
+    run_live(spark, data_dir, run_dir, merge, files_per_batch, typed_events)
     return table.read()
 
 
@@ -221,8 +225,7 @@ def run_value_windows(spark: SparkSession, data_dir: str, run_dir: str, files_pe
     table = BucketedTable(spark, os.path.join(run_dir, "windows"), VALUE_WINDOWS, ["window_start", "event_type"], 8)
 
     def typed(stream: DataFrame) -> DataFrame:
-        events = with_event_fields(decode_records(stream.repartition(*RECORD_KEYS))).drop("payload")
-        return events.withWatermark("event_ts", VALUE_WINDOW_WATERMARK)
+        return typed_events(stream).withWatermark("event_ts", VALUE_WINDOW_WATERMARK)
 
     def merge(records: DataFrame, batch_id: int) -> None:
         valid = records.where("error IS NULL")
