@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.functions import rules
-from lakesmith.functions.payload import (decode_records, json_field, json_string, json_type,
+from lakesmith.functions.payload import (decode_records, is_json_number, json_field, json_string, json_type,
                                          normalized_number)
 from lakesmith.functions.timefmt import iso_instant, iso_local
 
@@ -33,13 +33,21 @@ def sequence_as_number(col: str = "sequence_number") -> Column:
     return F.col(col).cast("decimal(38,0)")
 
 
-def with_event_fields(decoded: DataFrame) -> DataFrame:
+def _number_text(key: str) -> Column:
+    """The characters of a number without fraction or exponent that ``key`` holds."""
+    value = json_field(F.col("payload"), key)
+    text = F.from_json("body", f"{key} string")[key]
+    return F.when(is_json_number(json_type(value)) & text.rlike(r"^-?[0-9]+\z"), text)
+
+
+def with_event_fields(decoded: DataFrame, numbers_as_ids: bool = False) -> DataFrame:
     """Typed event fields and the first failing check, from a decoded record table.
 
     Adds ``user_id``/``event_type`` (JSON strings only), ``ts_text``,
     ``event_ts`` (instant, honouring the offset), ``local_ts`` (wall clock in
     the text's own offset), ``value_normalized``, optional lookup keys and
-    ``error`` (null for a valid event).
+    ``error`` (null for a valid event).  With ``numbers_as_ids`` a whole number as
+    user or event type counts as a string of the same characters.
     """
     p = F.col("payload")
     uid_t = json_type(json_field(p, "user_id"))
@@ -47,9 +55,13 @@ def with_event_fields(decoded: DataFrame) -> DataFrame:
     ts_t = json_type(json_field(p, "timestamp"))
     ts_text = json_string(p, "timestamp")
     value = normalized_number(p, "value")
+    user_id, event_type = json_string(p, "user_id"), json_string(p, "event_type")
+    if numbers_as_ids:
+        user_id, event_type = F.coalesce(user_id, _number_text("user_id")), F.coalesce(event_type, _number_text("event_type"))
+        uid_t, et_t = F.when(user_id.isNotNull(), "STRING").otherwise(uid_t), F.when(event_type.isNotNull(), "STRING").otherwise(et_t)
     out = decoded.withColumns({
-        "user_id": json_string(p, "user_id"),
-        "event_type": json_string(p, "event_type"),
+        "user_id": user_id,
+        "event_type": event_type,
         "ts_text": ts_text,
         "event_ts": iso_instant(ts_text),
         "local_ts": iso_local(ts_text),

@@ -226,14 +226,19 @@ def arrival_rolling_analytics_of(events: DataFrame, chunk_rows: int = DEFAULT_CH
                                      "rolling_avg", "anomaly_status", *more)
 
 
-def stream_dedupe_of(records: DataFrame) -> DataFrame:
+def first_bodies(records: DataFrame) -> DataFrame:
     """One record per distinct message body: the earliest arrival, then the smallest
     sequence number, then the smallest shard.  Planned as a combinable aggregate."""
     first = (records.groupBy("data")
              .agg(F.min_by(F.struct("shard_id", "sequence_number", "partition_key", "arrival_ts"),
                            F.struct("arrival_ts", sequence_as_number().alias("seq"), "shard_id"))
                   .alias("r")))
-    return first.select("r.*", F.md5(F.col("data")).alias("body_md5"))
+    return first.select("r.*", "data")
+
+
+def stream_dedupe_of(records: DataFrame) -> DataFrame:
+    """The first record of each distinct message body, with the body's MD5."""
+    return first_bodies(records).withColumn("body_md5", F.md5("data")).drop("data")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
