@@ -29,16 +29,24 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a worker remembers, in about 130 MB.
-CACHED_WORDS = 690_000
+#: Words whose ids a worker remembers, in about 220 MB.
+CACHED_WORDS = 1_200_000
+#: ASCII marks that are tokens of their own behind a letter or digit.  An apostrophe may
+#: start an ending such as 's, and > may end the name of a special token.
+MARKS = rb"""!"#$%&()*+,-./:;<=?@[\]^_`{|}~"""
+
+
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter or digit."""
+    return word[-1:].isalnum() or word[-1:] > b"\x7f" and word.decode()[-1].isalnum()
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Each word is encoded once while it is remembered, in batches of the words that
-    are new in a batch of texts; a comma or full stop behind a letter is a token of
-    its own and capital letters are read as small ones, so both need no new word.
+    are new in a batch of texts; marks behind a word are encoded apart from it and
+    capital letters are read as small ones, so both need no new word.
     Ids come as little-endian unsigned 32-bit bytes.
     """
 
@@ -53,12 +61,11 @@ class WordEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
             new = set().union(*split)
-        ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
-        self._learn([*new.difference(ended).union(w[:-1] for w in ended).difference(self.known)])
-        if ended:
-            self._learn([mark for mark in (b".", b",") if mark not in self.known])
+        marked = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and _ends_in_letter(stem)}
+        parts = new.difference(marked).union(marked.values(), (w[len(stem):] for w, stem in marked.items()))
+        self._learn([*parts.difference(self.known)])
         known = self.known
-        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
+        known.update([(w, known[stem] + known[w[len(stem):]]) for w, stem in marked.items()])
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 

@@ -159,6 +159,15 @@ def test_cube_method_keeps_totals():
     assert sum(s * t for s, t in zip(sizes, taken)) == pytest.approx(0.3 * sum(sizes))
 
 
+def test_marks_behind_words_are_encoded_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["é.&&& ½, x$$$ don't.' it's; a'. <|endoftext|>$$ x<|endoftext|>b!! <|endoftext| <| 5.5.5?", "e\u0301! \u20ac.. a\u20ac,",
+             *("".join(chars) for chars in itertools.batched(random.Random(3).choices("aé'.,<|>$5 s€", k=6000), 60))]
+    found = packing.WordEncoder(path).encode(texts)
+    whole = Tokenizer.from_file(path)
+    assert [*found] == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_packing_reads_back(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ODD + ["Don't, e.g. Σας. \x1c,. <|ENDOFTEXT|>", prose(9, 40), prose(10, 700)]
