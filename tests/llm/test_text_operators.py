@@ -312,6 +312,21 @@ def test_repeated_lines_go(spark):
     assert line_dedupe.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_unlike_lines_with_a_common_band_are_no_candidates(spark):
+    size, bits = 200 << line_dedupe.CHECK_BITS, (1 << line_dedupe.CHECK_BITS) - 1
+    lines = [(1, size, 10), (1, size | bits, 11)]
+    lines += [(2, size, 20), (2, size, 20), (2, size | 15, 21), (2, size | bits, 22), (3, size, 30), (3, size, 30)]
+    # More lines than are checked with each other.
+    lines += [(4, size | i * 0x5A5A5A5A5A5 & bits, 100 + i) for i in range(150)]
+    bands = ", ".join(f"band as {name}" if i == 0 else f"1000 * line + {i} as {name}"
+                      for i, name in enumerate(line_dedupe.BAND_COLUMNS))
+    table = (spark.createDataFrame(lines, "band long, check long, line long")
+             .selectExpr("check", "line", "true as signed", *bands.split(", ")))
+    found = line_dedupe.shared_bands(table).collect()
+    assert sorted(r.line for r in found) == [20, 21, *range(100, 250)]
+    assert len({r.band for r in found}) == 2
+
+
 def test_short_repeated_lines_go(spark):
     docs = docs_of(spark, ["Contents\n-\nab\n7", "Contents\n-\nac\n7", "ab\n* * *\n名", "名\n* * *\nOur contents"])
     rows = {r.doc_id: r.text for r in line_dedupe.without_repeated_lines(docs).collect()}
