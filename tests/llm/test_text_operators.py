@@ -327,6 +327,18 @@ def test_unlike_lines_with_a_common_band_are_no_candidates(spark):
     assert len({r.band for r in found}) == 2
 
 
+def test_candidates_compared_in_parts_give_the_same_links(spark, monkeypatch):
+    lines = [(i, prose(500 + i // 2, 30) + " end" * (i % 2)) for i in range(40)]
+    texts = spark.createDataFrame([(i, line.encode()) for i, line in lines], "line long, text binary")
+    blocks = spark.createDataFrame([(i // 4, i) for i, _ in lines], "block long, line long")
+    monkeypatch.setattr(line_dedupe, "CALL_ROWS", 4)
+    for rows, parts in ((1000, 1), (10, 5), (1, line_dedupe.PARTS)):
+        monkeypatch.setattr(line_dedupe, "PART_ROWS", rows)
+        links = line_dedupe.similar_lines(blocks, texts)
+        assert len({os.path.dirname(path) for path in links.inputFiles()}) == parts
+        assert {frozenset(r) for r in links.collect()} == {frozenset((i, i + 1)) for i in range(0, 40, 2)}
+
+
 def test_short_repeated_lines_go(spark):
     docs = docs_of(spark, ["Contents\n-\nab\n7", "Contents\n-\nac\n7", "ab\n* * *\n名", "名\n* * *\nOur contents"])
     rows = {r.doc_id: r.text for r in line_dedupe.without_repeated_lines(docs).collect()}
