@@ -89,3 +89,9 @@ def test_user_sequence_split_equals_unsplit(spark, sf_mid):
     assert a == b and len(a) > 0
     first = [r for r in a if r[4] == 1]
     assert all(r[5] is None and r[7] is None for r in first)
+
+
+def test_ordered_frames_read_decoded_events(spark, sf_mid):
+    for query in (events.rolling_mean, events.user_event_sequence):
+        files = query(spark, sf_mid).inputFiles()
+        assert files and not any("stream_records" in name for name in files)
