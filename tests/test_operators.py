@@ -279,3 +279,14 @@ def test_lookup_same_result_broadcast_or_shuffled(spark):
     shuffled = sorted(map(tuple, left_lookup(facts, dim, "k", "k", attrs, max_broadcast_rows=1).collect()), key=str)
     assert small == shuffled
     assert dict((r[0], r[2]) for r in small) == {1: "x", 2: "default", 3: None, 4: None}
+
+
+def test_split_frames_read_their_rows_once(spark, capsys):
+    df = spark.range(10).selectExpr("'a' as k", "id as pos")
+    out, keys = windows.split_frames(df, ["k"], "pos", 2, 1, chunk_rows=5)
+    assert keys == ["k", "__chunk"]
+    rows = sorted((r["__chunk"], r.pos, r["__home"]) for r in out.collect())
+    assert rows == sorted([(p // 5, p, True) for p in range(10)] + [(1, 3, False), (1, 4, False), (2, 8, False),
+                                                                     (2, 9, False), (-1, 0, False), (0, 5, False)])
+    out.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
