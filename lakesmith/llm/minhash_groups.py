@@ -45,7 +45,12 @@ TABLE_BITS = 2 ** 27
 LONG_LIST = 512
 #: Sketches, and shingles, that are compared with as many others in one block.
 BLOCK_SKETCHES = 1024
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
+#: Texts of a block from which every two are compared at once.
+LARGE_BLOCK = 32
+#: Texts that share a value from which it is a column of a matrix, and columns of one product.
+COLUMN_TEXTS = 64
+COLUMNS = 2048
 #: Rows and shingles of one task call, about.
 CALL_ROWS = 20_000
 CALL_SHINGLES = 2_000_000
@@ -82,18 +87,64 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, f"id {docs.schema['id'].dataType.simpleString()}, size long, node long, values array<long>")
 
 
-def linked(group: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all rows which ``alike`` connects within sorted groups.
+def connected(alike: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix of links is connected to."""
+    root, left = np.arange(len(alike)), np.ones(len(alike), bool)
+    for start in range(len(alike)):
+        reached = np.array([start] if left[start] else [], np.int64)
+        left[start] = False
+        while len(reached):
+            reached = np.flatnonzero(alike[reached].any(axis=0) & left)
+            root[reached], left[reached] = start, False
+    return root
 
-    In turn, each row of a group is compared with all later ones that are not
-    connected to it yet, in all groups at once.
+
+def shared_values(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+    """How many values every two of ``n`` rows share, if each row has a value once.
+
+    Values of many rows are counted by matrix products, the others pair by pair.
+    """
+    order = np.argsort(value)
+    row, value = row[order], value[order]
+    start = np.flatnonzero(np.append(True, value[1:] != value[:-1])[:len(value)])
+    texts = np.diff(np.append(start, len(value)))
+    wide = texts >= COLUMN_TEXTS
+    column = np.repeat(np.where(wide, np.cumsum(wide) - 1, -1), texts)
+    common = np.zeros((n, n), np.float32)
+    for low in range(0, int(wide.sum()), COLUMNS):
+        inside = (column >= low) & (column < low + COLUMNS)
+        held = np.zeros((n, min(COLUMNS, int(wide.sum()) - low)), np.float32)
+        held[row[inside], column[inside] - low] = 1
+        common += held @ held.T
+    later = np.flatnonzero(column < 0)
+    for apart in range(1, COLUMN_TEXTS):
+        later = later[later >= apart]
+        later = later[value[later] == value[later - apart]]
+        if not len(later):
+            break
+        np.add.at(common, (row[later], row[later - apart]), np.float32(1))
+        np.add.at(common, (row[later - apart], row[later]), np.float32(1))
+    return common
+
+
+def linked(group: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray],
+           all_alike: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows which are alike within sorted groups.
+
+    ``alike`` compares pairs of rows, and ``all_alike`` every two of the given rows.
+    Large groups are compared as a whole.  In the others each row is compared in
+    turn with all later ones that are not connected to it yet, in all groups at once.
     """
     every = np.arange(len(group))
     new = np.ones(len(group), bool)
     new[1:] = group[1:] != group[:-1]
     first = np.maximum.accumulate(np.where(new, every, 0))
     root, above, marked = every.copy(), every.copy(), np.zeros(len(group), bool)
-    active, turn = every, 0
+    size = np.bincount(first, minlength=len(group))
+    for start in np.flatnonzero(size > LARGE_BLOCK).tolist():
+        rows = every[start:start + size[start]]
+        root[rows] = start + connected(all_alike(rows))
+    active, turn = every[size[first] <= LARGE_BLOCK], 0
     while len(later := active[active > first[active] + turn]):
         pivot = first[later] + turn
         apart = root[pivot] != root[later]
@@ -112,8 +163,8 @@ def linked(group: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarr
     return every[child], root[child]
 
 
-def estimates(sketches: np.ndarray, sizes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Whether rows may be similar, by the sketch of their union: all of it up to the smaller last value.
+def estimates(sketches: np.ndarray, sizes: np.ndarray) -> tuple[Callable, Callable]:
+    """Whether pairs of rows, and every two of given rows, may be similar, by the sketch of their union: all of it up to the smaller last value.
 
     Most pairs of a list are so different that their sizes or a few bits per value tell.
     """
@@ -135,15 +186,29 @@ def estimates(sketches: np.ndarray, sizes: np.ndarray) -> Callable[[np.ndarray,
             common = (inside[:, 1:] & (both[:, 1:] == both[:, :-1])).sum(axis=1)
             found[part] = common >= LEAST_ESTIMATE * (inside.sum(axis=1) - common)
         return found
-    return alike
+
+    def all_alike(rows: np.ndarray) -> np.ndarray:
+        rows_of, at = np.nonzero(sketches[rows] != FULL)
+        common = shared_values(rows_of, sketches[rows][rows_of, at], len(rows))
+        # Values of each column's row up to the last one of each line's row.
+        inside = np.stack([np.searchsorted(sketch, bound[rows], side="right").astype(np.float32) for sketch in sketches[rows]], axis=1)
+        inside += inside.diagonal()[:, None].copy()
+        both = np.where(bound[rows][:, None] <= bound[rows], inside, inside.T)
+        return near_sizes(sizes[rows]) & (common >= LEAST_ESTIMATE * (both - common))
+    return alike, all_alike
+
+
+def near_sizes(sizes: np.ndarray) -> np.ndarray:
+    """Whether every two sizes are near enough for similar sets."""
+    return 100 * np.minimum(sizes[:, None], sizes) >= SIMILAR * np.maximum(sizes[:, None], sizes)
 
 
 def _parts(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, 1 + len(rows) // CALL_ROWS)
 
 
-def exact(sets: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Whether the shingle sets of rows are similar."""
+def exact(sets: list[np.ndarray]) -> tuple[Callable, Callable]:
+    """Whether the shingle sets of pairs of rows, and of every two of given rows, are similar."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     hashes = np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(64) - HASH_BITS
     starts = np.cumsum(sizes) - sizes
@@ -163,7 +228,12 @@ def exact(sets: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarr
             common = np.bincount(twice, minlength=len(pairs))
             found[pairs] = 100 * common >= SIMILAR * (sizes[a[pairs]] + sizes[b[pairs]] - common)
         return found
-    return alike
+
+    def all_alike(rows: np.ndarray) -> np.ndarray:
+        own = sizes[rows]
+        common = shared_values(np.repeat(np.arange(len(rows)), own), np.concatenate([sets[row] for row in rows]), len(rows))
+        return 100 * common.astype(np.int64) >= SIMILAR * (own[:, None] + own - common.astype(np.int64))
+    return alike, all_alike
 
 
 def shared_lists(texts: DataFrame) -> DataFrame:
@@ -212,7 +282,7 @@ def likely_links(texts: DataFrame) -> DataFrame:
         for row, values in zip(sketches, rows["values"]):
             row[:len(values)] = values.view(np.uint64)
         node = rows["node"].to_numpy()
-        a, b = linked(rows["block"].to_numpy(), estimates(sketches, rows["size"].to_numpy()))
+        a, b = linked(rows["block"].to_numpy(), *estimates(sketches, rows["size"].to_numpy()))
         return pd.DataFrame({"a": node[a], "b": node[b]})
 
     return (blocks.join(texts.select("node", "size", "values"), "node").groupBy(F.pmod("block", F.lit(calls)).alias("call"))
@@ -243,9 +313,9 @@ def marked_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def similar_links(docs: DataFrame, texts: DataFrame, likely: DataFrame) -> DataFrame:
     """``a, b``: links that connect all similar nodes, by the whole texts of one document each."""
     groups = texts.select("id", "node", "size").join(likely.withColumnRenamed("component", "likely"), "node")
-    sizes = groups.groupBy("likely").agg(F.sum("size").alias("shingles"))
+    sizes = groups.groupBy("likely").agg(F.sum("size").alias("shingles"), F.count("*").alias("n"))
     groups = landed(groups.join(sizes, "likely"), "likely-groups")
-    blocks = in_blocks(groups, "likely", F.col("shingles") / BLOCK_SHINGLES)
+    blocks = in_blocks(groups, "likely", F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_SKETCHES))
     total = groups.agg(F.sum("size")).first()[0] or 0
     calls = 1 + total // CALL_SHINGLES
 
@@ -256,7 +326,7 @@ def similar_links(docs: DataFrame, texts: DataFrame, likely: DataFrame) -> DataF
         # Another text may have the same document id.
         own = np.array([set_id(s) == n for s, n in zip(sets, node.tolist())])
         sets, rows, node = [s for s, o in zip(sets, own) if o], rows[own], node[own]
-        a, b = linked(rows["block"].to_numpy(), exact(sets))
+        a, b = linked(rows["block"].to_numpy(), *exact(sets))
         return pd.DataFrame({"a": node[a], "b": node[b]})
 
     first = groups.select(F.col("id").alias("first_id"), "node")

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lakesmith.llm import minhash_groups
@@ -59,6 +60,25 @@ def test_components_match_all_pairs(spark, monkeypatch, few):
     assert sorted(map(tuple, found)) == plain_components(rows)
 
 
+def test_large_groups_are_compared_like_pairs():
+    pick = np.random.default_rng(3)
+    base = pick.integers(0, 2 ** 63, 400, np.uint64)
+    sets = [np.unique(np.concatenate([base[pick.random(400) > pick.choice([0.02, 0.07, 0.12])],
+                                      pick.integers(0, 2 ** 63, pick.integers(0, 40), np.uint64)])) for _ in range(150)]
+    sets += [base[:5], base[:5], base[:6], np.concatenate([s[:30] for s in sets])[:70]]
+    sets = [np.unique(s) for s in sets]
+    sketches = np.full((len(sets), minhash_groups.RETAINED), minhash_groups.FULL)
+    for row, values in zip(sketches, sets):
+        row[:len(values)] = values[:minhash_groups.RETAINED]
+    rows = np.arange(len(sets))
+    a, b = (x.ravel() for x in np.meshgrid(rows, rows, indexing="ij"))
+    other = a != b
+    for alike, all_alike in (minhash_groups.exact(sets), minhash_groups.estimates(sketches, np.array([*map(len, sets)]))):
+        pairs = alike(a[other], b[other])
+        assert pairs.any() and not pairs.all()
+        assert (all_alike(rows).ravel()[other] == pairs).all()
+
+
 def test_odd_rows(spark):
     text = " ".join(prose(1, 40))
     rows = [(3, text), (3, text), (None, text), (3, "other words of the same document"), (5, "Other words of the same document"), (None, None)]
