@@ -6,16 +6,16 @@ union of two sketches estimates their similarity, and texts that may be similar
 are brought together.  Their whole shingle sets then decide.
 
 Texts with the same shingle set are one node from the start.  A list that very
-many texts share, such as that of a common passage, is split by the next values
-they retain.  Only texts that are alike stay together then, and a large group of
-them is compared block by block, each text only with those that no link has
-connected it to.
+many texts share, such as that of a common passage, says little.  Its texts meet in
+the lists of their rarest values instead: two sketches that are alike share so many
+values that one of them is among the rarest of both.  Only texts that consist mostly
+of common passages still stand in long lists, and those are compared block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,10 +31,14 @@ from lakesmith.sources.tables import read_table
 WORDS = 3
 #: Hundredths of the union that two sets share at least.
 SIMILAR = 85
+#: Cells of the table that tells rare values from common ones.
+RARITY_CELLS = 2 ** 17
 #: Hashes that a sketch retains.
 RETAINED = 64
 #: Estimates are four standard deviations below the similarity at least; exact sets decide.
 LEAST_ESTIMATE = 0.67
+#: Sketches with that estimate differ in fewer values than this, so they share one of as many values of each.
+RAREST = RETAINED - math.ceil(LEAST_ESTIMATE * RETAINED) + 1
 #: Bits that the values of a sketch mark, and the share of them that similar texts have in common at least.
 MARKS = 1024
 LEAST_MARKED = 0.6
@@ -237,29 +241,50 @@ def exact(sets: list[np.ndarray]) -> tuple[Callable, Callable]:
 
 
 def shared_lists(texts: DataFrame) -> DataFrame:
-    """``list, node, n``: the nodes that retain the same two values in a row, at least two per list.
+    """``list, node, n``: lists of at least two nodes, such that all nodes whose sketches may be alike meet in one.
 
-    A long list is split by the next value that its members retain, until lists
-    are short or most members go on with the same value.  Similar texts meet in
-    another list if their next values differ.  Lists with the same members count once.
+    A list has the nodes that retain the same two values in a row.  If they are
+    many, they are listed by their rarest values instead.
     """
     keys = F.transform(F.slice("values", 1, LISTED),
                        lambda value, at: F.xxhash64(value, F.coalesce(F.get("values", at + 1), F.lit(0))))
-    rows = texts.select(F.posexplode(keys).alias("at", "list"), "node").withColumn("above", F.lit(2 ** 62))
-    done = []
-    while True:
-        lists = (rows.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"),
-                                          F.min("node").alias("first"), F.max("above").alias("above")).where("n > 1"))
-        long = (F.col("n") > LONG_LIST) & (F.col("n") < F.col("above") / 2)
-        lists = landed(lists.withColumn("long", long), "inverted-lists")
-        once = lists.where("not long").groupBy("n", "all", "first").agg(F.min("list").alias("list")).select("list", "n")
-        done.append(rows.join(once, "list").select("list", "node", "n"))
-        if lists.where("long").isEmpty():
-            return reduce(DataFrame.union, done)
-        follow = F.coalesce(F.get("values", F.col("at") + 1 + len(done)), F.lit(0))
-        rows = landed(rows.drop("above").join(lists.where("long").select("list", F.col("n").alias("above")), "list")
-                      .join(texts.select("node", "values"), "node")
-                      .select("at", F.xxhash64("list", follow).alias("list"), "node", "above"), "split-lists")
+    rows = texts.select(F.explode(keys).alias("list"), "node")
+    lists = landed(different_lists(rows), "inverted-lists")
+    short = rows.join(lists.where(F.col("n") <= LONG_LIST), "list").select("list", "node", "n")
+    long = lists.where(F.col("n") > LONG_LIST).select("list")
+    if long.isEmpty():
+        return short
+    return short.union(rarest_lists(texts.join(rows.join(long, "list").select("node").distinct(), "node")))
+
+
+def different_lists(rows: DataFrame) -> DataFrame:
+    """``list, n``: how many nodes each list has, if several; lists with the same nodes count once."""
+    return (rows.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("first"))
+            .where("n > 1").groupBy("n", "all", "first").agg(F.min("list").alias("list")).select("list", "n"))
+
+
+def rarest_lists(texts: DataFrame) -> DataFrame:
+    """``list, node, n``: the nodes that have the same value among the ``RAREST`` that fewest of the texts retain.
+
+    How many texts retain a value is read from a table of fixed size, in which values may share
+    a cell.  Any order finds all that are alike if it is the same for all texts.
+    """
+    cells = texts.select(F.explode("values").alias("value")).groupBy(F.pmod("value", F.lit(RARITY_CELLS)).alias("cell"))
+    retained = np.zeros(RARITY_CELLS, np.int64)
+    for cell, n in cells.agg(F.count("*").alias("n")).collect():
+        retained[cell] = n
+    held = texts.sparkSession.sparkContext.broadcast(retained)
+
+    @F.pandas_udf("array<long>")
+    def rarest(values: pd.Series) -> pd.Series:
+        def first(sketch: np.ndarray) -> np.ndarray:
+            n = held.value[sketch % RARITY_CELLS]
+            order = np.lexsort((sketch, n))[:RAREST]
+            return sketch[order[n[order] > 1]]
+        return values.map(first)
+
+    rows = landed(texts.select(F.explode(rarest("values")).alias("list"), "node"), "rarest-values")
+    return rows.join(different_lists(rows), "list").select("list", "node", "n")
 
 
 def in_blocks(rows: DataFrame, group: str, blocks) -> DataFrame:

@@ -60,6 +60,17 @@ def test_components_match_all_pairs(spark, monkeypatch, few):
     assert sorted(map(tuple, found)) == plain_components(rows)
 
 
+def test_alike_sketches_of_common_values_meet(spark, monkeypatch):
+    """Two sketches meet in a list although many share each of their values and every sixth one differs."""
+    monkeypatch.setattr(minhash_groups, "LONG_LIST", 3)
+    pick = random.Random(5)
+    sketches = [[3 * at + pick.randrange(3) for at in range(minhash_groups.RETAINED)] for _ in range(3000)]
+    sketches.append([3 * (v // 3) + (v + (at % 6 == 5)) % 3 for at, v in enumerate(sketches[0])])
+    texts = spark.createDataFrame(list(enumerate(sketches)), "node long, values array<long>")
+    lists = minhash_groups.shared_lists(texts).where("node in (0, 3000)").groupBy("list").count()
+    assert lists.where("count = 2").count() > 0
+
+
 def test_large_groups_are_compared_like_pairs():
     pick = np.random.default_rng(3)
     base = pick.integers(0, 2 ** 63, 400, np.uint64)
