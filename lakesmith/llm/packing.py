@@ -29,8 +29,9 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a worker remembers, in about 220 MB.
+#: Words whose ids a worker remembers, and those of them that are held as Python objects, which need more memory.
 CACHED_WORDS = 1_200_000
+RECENT_WORDS = 150_000
 #: ASCII marks that are tokens of their own behind a letter or digit.  An apostrophe may
 #: start an ending such as 's, and > may end the name of a special token.
 MARKS = rb"""!"#$%&()*+,-./:;<=?@[\]^_`{|}~"""
@@ -41,6 +42,39 @@ def _ends_in_letter(word: bytes) -> bool:
     return word[-1:].isalnum() or word[-1:] > b"\x7f" and word.decode()[-1].isalnum()
 
 
+class WordStore:
+    """Token ids of many words, in about 30 bytes a word: words are known by their 64-bit hashes."""
+
+    def __init__(self):
+        self.hashes, self.starts, self.ends = (np.empty(0, np.int64) for _ in range(3))
+        self.ids = bytearray()
+
+    def find(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of those words that are in the store."""
+        if not len(self.hashes):
+            return {}
+        wanted = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        found = np.flatnonzero(self.hashes[at] == wanted)
+        places = zip(found.tolist(), self.starts[at[found]].tolist(), self.ends[at[found]].tolist())
+        return {words[i]: bytes(self.ids[start:end]) for i, start, end in places}
+
+    def add(self, known: dict[bytes, bytes]) -> None:
+        hashes = np.fromiter(map(hash, known), np.int64, len(known))
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        values = [ids for ids, fresh in zip(known.values(), new.tolist()) if fresh]
+        ends = len(self.ids) + np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))
+        starts = np.concatenate([[len(self.ids)], ends])[:-1].astype(np.int64)
+        self.ids += b"".join(values)
+        hashes = np.concatenate([self.hashes, hashes[new]])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.starts, self.ends = np.concatenate([self.starts, starts])[order], np.concatenate([self.ends, ends])[order]
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
@@ -54,13 +88,20 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.store = WordStore()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [self._words(text.encode()) if text else [] for text in texts]
         new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) + len(new) > RECENT_WORDS:
+            if len(self.store.hashes) + len(self.known) > CACHED_WORDS:
+                self.store = WordStore()
+            self.store.add(self.known)
             self.known = {}
             new = set().union(*split)
+        stored = self.store.find([*new])
+        self.known.update(stored)
+        new.difference_update(stored)
         marked = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and _ends_in_letter(stem)}
         parts = new.difference(marked).union(marked.values(), (w[len(stem):] for w, stem in marked.items()))
         self._learn([*parts.difference(self.known)])

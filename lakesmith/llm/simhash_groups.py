@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import connected_components
-from lakesmith.llm.shared import landed, unused_name
+from lakesmith.llm.shared import landed, told_by_key
 from lakesmith.sources.tables import read_table
 
 SEED = 42
@@ -175,7 +175,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
                                 fingerprints(F.col(text_col), shingle_words).alias("value")), "fingerprints")
     values = marked.groupBy("value").agg(F.min("id").alias("first_id"))
     values = landed(values, "distinct-fingerprints")
-    roots = connected_components(close_links(values.select("value"), "value", max_bits), "a", "b")
+    # Written first, the links are not found and joined by two Python processes for each core at a time.
+    links = landed(close_links(values.select("value"), "value", max_bits), "close-links")
+    roots = connected_components(links, "a", "b")
     rooted = (values.join(roots, F.col("value") == F.col("node"), "left")
               .withColumn("root", F.coalesce("component", "value")))
     least = rooted.where("component is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
@@ -211,17 +213,18 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     Where different texts share an id, each is judged with its own group; of equal
     rows one stays.  Documents without an id stay, since their group cannot name them.
     """
-    id_name, value_name = (unused_name(docs, name) for name in ("first_id", "fingerprint"))
     groups = landed(_grouped(docs, "doc_id", "text", shingle_words, max_bits).where("id is not null"), "grouped")
     first = groups.groupBy("root").agg(F.min(F.struct("id", "value")).alias("first")).select("first.*")
-    rows = groups.groupBy("id").agg(F.count("*").alias("n"))
-    first = landed(first.join(rows, "id").select(F.col("id").alias(id_name), F.col("value").alias(value_name), "n"), "first-of-groups")
-    single = first.where("n = 1").select(id_name)
-    shared = first.where("n > 1").drop("n")
-    alone = docs.join(single, F.col("doc_id") == F.col(id_name)).select(*docs.columns)
+    ids = landed(groups.groupBy("id").agg(F.count("*").alias("n")).join(first, "id", "left"), "first-of-groups")
     # Few ids stand for several rows; those rows' fingerprints tell which of them was chosen.
-    again = docs.join(shared.select(id_name).distinct(), F.col("doc_id") == F.col(id_name), "left_semi")
-    chosen = (again.withColumn(value_name, fingerprints(F.col("text"), shingle_words))
-              .join(shared.withColumnRenamed(id_name, "doc_id"), ["doc_id", value_name])
-              .dropDuplicates(["doc_id", value_name]).select(*docs.columns))
-    return alone.union(chosen).union(docs.where("doc_id is null"))
+    single = F.when((F.col("n") == 1) | F.col("value").isNull(), F.col("value").isNotNull())
+    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("key"))
+    told = told_by_key(rows, ids.select(F.xxhash64("id").alias("key"), single.alias("chosen")))
+    open_ = landed(told.where("chosen is null").select("row"), "open-rows")
+    first = ids.where("value is not null")
+    alone = open_.join(first.where("n = 1"), F.col("row.doc_id") == F.col("id"), "left_semi")
+    again = open_.join(first.where("n > 1").select("id").distinct(), F.col("row.doc_id") == F.col("id"))
+    chosen = (again.withColumn("value", fingerprints(F.col("row.text"), shingle_words))
+              .join(first.where("n > 1").select("id", "value"), ["id", "value"]).dropDuplicates(["id", "value"]).select("row"))
+    return (told.where("chosen").select("row").union(alone).union(chosen).select("row.*")
+            .union(docs.where("doc_id is null")))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakesmith.llm.shared import landed, unused_name
+from lakesmith.llm.shared import landed, told_by_key
 from lakesmith.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -97,6 +97,17 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     count as documents, repeated rows and null ids are drawn like others.  An
     empty table gives an empty result.
     """
+    return _drawn(docs, id_col, text_col, source_col, weights, most_copies).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", _copies().alias("copies"))
+
+
+def _copies() -> Column:
+    return (F.col("whole") + F.col("chance")).cast("int")
+
+
+def _drawn(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[int, ...],
+           most_copies: int) -> DataFrame:
+    """``id, source, size, source_size, target, whole, chance``: copies that all documents of the source get, and one more or none."""
     rows = landed(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               word_count(F.col(text_col)).alias("size")), "document-sizes")
     per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -127,8 +138,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             break
         drawn = (drawn.withColumn("calls", F.ceil(2 * F.col("calls") / CALL_DOCUMENTS))
                  .withColumn("call", F.pmod("call", "calls")))
-    return done.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                       (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
+    return done.drop("calls", "call")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +152,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share an id are drawn together, as one document of their joint size.
     """
-    id_name, copies, copy = (unused_name(docs, name) for name in ("drawn_id", "copies", "copy"))
-    shares = mix(docs).groupBy(F.col("doc_id").alias(id_name)).agg(F.max("copies").alias(copies))
-    return (docs.join(shares, F.col("doc_id").eqNullSafe(F.col(id_name))).where(F.col(copies) > 0)
-            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
+    drawn = _drawn(docs, "doc_id", "text", "source", WEIGHTS, MOST_COPIES)
+    whole = landed(drawn.groupBy("source").agg(F.max("whole").alias("whole")), "source-copies")
+    one_more = F.when(F.count("*") == 1, F.max("chance") > 0)
+    shares = landed(drawn.groupBy("id").agg(F.max(_copies()).alias("copies"), one_more.alias("chosen")), "document-copies")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("key"))
+    told = told_by_key(rows, shares.select(F.xxhash64("id").alias("key"), "chosen"))
+    by_source = (told.where("chosen is not null").join(whole, F.col("row.source").eqNullSafe(F.col("source")))
+                 .select("row", (F.col("whole") + F.col("chosen").cast("int")).cast("int").alias("copies")))
+    by_id = (told.where("chosen is null").join(shares.drop("chosen"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+             .select("row", "copies"))
+    return (by_source.union(by_id).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakesmith.llm import (chat_format, components, language_id, line_dedupe, packing, private_data, quality_ledger,
-                           simhash_groups, source_mix, text_sketch, web_archive)
+                           shared, simhash_groups, source_mix, text_sketch, web_archive)
 from lakesmith.llm.shared import RollingHash, landed
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, value string, line string, component string"
@@ -87,6 +88,30 @@ def test_texts_with_one_id_are_judged_apart(spark):
         [texts[0], texts[1], texts[5], texts[6]], key=str)
 
 
+@pytest.mark.parametrize("bits, most_open", [(2 ** 27, 20), (2 ** 10, 3000)])
+def test_rows_are_told_by_key_without_a_join(spark, monkeypatch, bits, most_open):
+    """Nearly no row is left open; with a table that is far too small, rows are left open but never told wrongly."""
+    monkeypatch.setattr(shared, "KEY_BITS", bits)
+    keys = spark.range(3000).select(F.xxhash64("id").alias("key"), "id", F.expr("if(id < 9, null, id % 3 = 0)").alias("chosen"))
+    told = shared.told_by_key(keys.select("id", "key"), keys.select("key", "chosen")).collect()
+    assert len(told) == 3000 and sum(row.chosen is None for row in told) <= most_open
+    assert all(row.chosen is None or row.id >= 9 and row.chosen == (row.id % 3 == 0) for row in told)
+
+
+@pytest.mark.parametrize("bits", [2 ** 27, 64])
+def test_chosen_documents_are_the_same_with_any_key_table(spark, monkeypatch, bits):
+    monkeypatch.setattr(shared, "KEY_BITS", bits)
+    docs = docs_of(spark, [prose(i % 70, 30 + i % 9) for i in range(100)] + [None, ""]).withColumn("source", F.expr("if(doc_id % 7 = 0, null, doc_id % 3)").cast("string"))
+    docs = landed(docs.union(docs.where("doc_id in (3, 7)")).union(docs.where("doc_id = 5").withColumn("doc_id", F.lit(None).cast("long"))), "docs")
+    groups = simhash_groups.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    kept = simhash_groups.one_per_group(docs)
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(r.doc_id for r in groups.collect())
+    assert kept.where("doc_id is null").count() == 1
+    copies = {r.doc_id: r.n for r in source_mix.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("n")).collect()}
+    expected = sorted((r for r in docs.collect() for _ in range(copies[r.doc_id])), key=str)
+    assert sorted(source_mix.mixed_documents(docs).collect(), key=str) == expected
+
+
 def test_helper_columns_never_clash(spark):
     docs = docs_of(spark, [prose(i, 30) for i in range(6)]).selectExpr(
         "*", "1 places", "2 doc", "3 copies", "4 copy", "5 drawn_id", "6 _places", "7 _copies", "8 _first_id")
@@ -168,6 +193,23 @@ def test_marks_behind_words_are_encoded_like_whole_texts():
     assert [*found] == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_remembered_words_need_little_memory(monkeypatch):
+    """Old words come from the compact store with the same ids as new ones."""
+    monkeypatch.setattr(packing, "RECENT_WORDS", 10_000)
+    pick = random.Random(4)
+    texts = [" ".join(f"{pick.choice(WORDS)}{pick.randrange(10 ** 5)}{pick.choice(['', ',', '.'])}" for _ in range(1000)) for _ in range(100)]
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    digests = [zlib.crc32(ids) for text in texts for ids in encoder.encode([text])]
+    used = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert used < 120 * len({word for text in texts for word in text.split()})
+    for text, digest in zip(texts[:5], digests):
+        ids = encoder.tokenizer.encode(" ".join(text.split()).lower(), add_special_tokens=False).ids
+        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == digest == zlib.crc32(next(encoder.encode([text])))
+
+
 def test_packing_reads_back(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ODD + ["Don't, e.g. Σας. \x1c,. <|ENDOFTEXT|>", prose(9, 40), prose(10, 700)]
