@@ -11,8 +11,8 @@ place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import itertools
 import os
-import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +20,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,57 +31,68 @@ from lakesmith.sources.tables import read_table
 
 END_ID = 1
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a worker remembers, and those of them that are held as Python objects, which need more memory.
+#: Words whose ids a worker remembers, and how many new ones are held apart before they join the others.
 CACHED_WORDS = 1_200_000
 RECENT_WORDS = 150_000
+#: Characters of texts that are encoded together, about, and new words that the tokenizer reads as one text.
+CHUNK_CHARS = 2_000_000
+JOINED_WORDS = 500
 #: ASCII marks that are tokens of their own behind a letter or digit.  An apostrophe may
 #: start an ending such as 's, and > may end the name of a special token.
-MARKS = rb"""!"#$%&()*+,-./:;<=?@[\]^_`{|}~"""
-
-
-def _ends_in_letter(word: bytes) -> bool:
-    """Whether the last character is a letter or digit."""
-    return word[-1:].isalnum() or word[-1:] > b"\x7f" and word.decode()[-1].isalnum()
+MARKS = r"""!"#$%&()*+,-./:;<=?@[\]^_`{|}~"""
 
 
 class WordStore:
-    """Token ids of many words, in about 30 bytes a word: words are known by their 64-bit hashes."""
+    """Token ids of many words, in about 35 bytes a word: words are known by their 64-bit hashes."""
 
     def __init__(self):
-        self.hashes, self.starts, self.ends = (np.empty(0, np.int64) for _ in range(3))
         self.ids = bytearray()
+        #: Hashes in order, with the place and the number of their ids.
+        self.old = self.recent = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))
 
-    def find(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of those words that are in the store."""
-        if not len(self.hashes):
-            return {}
+    def __len__(self) -> int:
+        return len(self.old[0]) + len(self.recent[0])
+
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start, and how many they are; -1 for unknown words."""
         wanted = np.fromiter(map(hash, words), np.int64, len(words))
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        found = np.flatnonzero(self.hashes[at] == wanted)
-        places = zip(found.tolist(), self.starts[at[found]].tolist(), self.ends[at[found]].tolist())
-        return {words[i]: bytes(self.ids[start:end]) for i, start, end in places}
-
-    def add(self, known: dict[bytes, bytes]) -> None:
-        hashes = np.fromiter(map(hash, known), np.int64, len(known))
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != hashes[inside]
-        values = [ids for ids, fresh in zip(known.values(), new.tolist()) if fresh]
-        ends = len(self.ids) + np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))
-        starts = np.concatenate([[len(self.ids)], ends])[:-1].astype(np.int64)
-        self.ids += b"".join(values)
-        hashes = np.concatenate([self.hashes, hashes[new]])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.starts, self.ends = np.concatenate([self.starts, starts])[order], np.concatenate([self.ends, ends])[order]
+        order = np.argsort(wanted)
+        wanted = wanted[order]
+        starts, sizes = np.zeros(len(words), np.int64), np.full(len(words), -1, np.int32)
+        for hashes, own_starts, own_sizes in (self.old, self.recent):
+            if len(hashes):
+                at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+                found = hashes[at] == wanted
+                starts[order[found]], sizes[order[found]] = own_starts[at[found]], own_sizes[at[found]]
+        return starts, sizes
+
+    def read(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The ids at the given places, one after the other."""
+        ends = np.cumsum(sizes, dtype=np.int64)
+        at = np.repeat(starts - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return np.frombuffer(self.ids, "<u4")[at]
+
+    def add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember different words that are not in the store; their ids stand one after the other."""
+        starts = len(self.ids) // 4 + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids += ids.astype("<u4").tobytes()
+        self.recent = self._merged(self.recent, (np.fromiter(map(hash, words), np.int64, len(words)), starts, sizes.astype(np.int32)))
+        if len(self.recent[0]) > RECENT_WORDS:
+            self.old, self.recent = self._merged(self.old, self.recent), tuple(column[:0] for column in self.recent)
+
+    @staticmethod
+    def _merged(*parts: tuple) -> tuple:
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        order = np.argsort(columns[0], kind="stable")
+        return tuple(column[order] for column in columns)
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
-    Each word is encoded once while it is remembered, in batches of the words that
-    are new in a batch of texts; marks behind a word are encoded apart from it and
+    Each word is encoded once while it is remembered, together with the words that
+    are new in the same texts; marks behind a word are encoded apart from it and
     capital letters are read as small ones, so both need no new word.
     Ids come as little-endian unsigned 32-bit bytes.
     """
@@ -87,39 +100,72 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
         self.store = WordStore()
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Whether a token ends a word, if the tokenizer tells.
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [self._words(text.encode()) if text else [] for text in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > RECENT_WORDS:
-            if len(self.store.hashes) + len(self.known) > CACHED_WORDS:
-                self.store = WordStore()
-            self.store.add(self.known)
-            self.known = {}
-            new = set().union(*split)
-        stored = self.store.find([*new])
-        self.known.update(stored)
-        new.difference_update(stored)
-        marked = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and _ends_in_letter(stem)}
-        parts = new.difference(marked).union(marked.values(), (w[len(stem):] for w, stem in marked.items()))
-        self._learn([*parts.difference(self.known)])
-        known = self.known
-        known.update([(w, known[stem] + known[w[len(stem):]]) for w, stem in marked.items()])
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
-
-    @staticmethod
-    def _words(data: bytes) -> list[bytes]:
-        """Words with small letters, unless a special token's name could be made by that."""
-        return (data if b"<|" in data else data.lower()).split()
-
-    def _learn(self, words: list[bytes]) -> None:
+        ends = np.cumsum([len(text or "") for text in texts])
+        for chunk in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // CHUNK_CHARS)) + 1):
+            yield from self._encoded([texts[i] or "" for i in chunk])
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        data = pa.array(texts, pa.large_string())
+        # Small letters, unless a special token's name could be made by that.
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(data, "<|"), data, pc.ascii_lower(data)))
+        words = split.flatten().dictionary_encode()
+        different, word = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        if len(self.store) > CACHED_WORDS:
+            self.store = WordStore()
+        starts, sizes = self.store.find(different)
+        new = np.flatnonzero(sizes < 0)
+        if len(new):
+            fresh = [different[i] for i in new.tolist()]
+            self._learn(fresh)
+            starts[new], sizes[new] = self.store.find(fresh)
+        sizes = sizes[word]
+        ids = self.store.read(starts[word], sizes).tobytes()
+        cuts = 4 * np.append(0, np.cumsum(sizes, dtype=np.int64))[split.offsets.to_numpy()]
+        return [ids[start:end] for start, end in itertools.pairwise(cuts.tolist())]
+
+    def _learn(self, words: list[str]) -> None:
+        """Put new words in the store."""
+        marked = [(w, stem, w[len(stem):]) for w in words if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalnum()]
+        parts = {*words}.difference(w for w, _, _ in marked)
+        others = [*{part for _, *both in marked for part in both}.difference(parts)]
+        parts.update(itertools.compress(others, (self.store.find(others)[1] < 0).tolist()))
+        letters = [w for w in parts if w.isalpha()]
+        for start in range(0, len(letters), 100 * JOINED_WORDS):
+            self._learn_letters(letters[start:start + 100 * JOINED_WORDS])
+        self._learn_single([w for w in parts if not w.isalpha()])
+        if marked:
+            starts, sizes = self.store.find([part for _, *both in marked for part in both])
+            self.store.add([w for w, _, _ in marked], self.store.read(starts, sizes), sizes.reshape(-1, 2).sum(axis=1))
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of letters are read as texts of many words, if each of them ends in one token that tells so."""
+        texts = [words[start:start + JOINED_WORDS] for start in range(0, len(words), JOINED_WORDS)]
+        found = self.tokenizer.encode_batch_fast([" ".join(text) for text in texts], add_special_tokens=False)
+        told, ids, sizes = [], [], []
+        for text, encoding in zip(texts, found):
+            own = np.array(encoding.ids, np.uint32)
+            stops = np.flatnonzero(self.ends[own]) + 1
+            if len(stops) == len(text) and stops[-1] == len(own):
+                told += text
+                ids.append(own)
+                sizes.append(np.diff(stops, prepend=0))
+            else:
+                self._learn_single(text)
+        if told:
+            self.store.add(told, np.concatenate(ids), np.concatenate(sizes))
+
+    def _learn_single(self, words: list[str]) -> None:
         for start in range(0, len(words), 10_000):
             part = words[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self.store.add(part, np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
 
 
 @lru_cache(maxsize=1)

@@ -210,6 +210,24 @@ def test_remembered_words_need_little_memory(monkeypatch):
         assert zlib.crc32(np.array(ids, "<u4").tobytes()) == digest == zlib.crc32(next(encoder.encode([text])))
 
 
+@pytest.mark.parametrize("told", [True, False])
+def test_new_words_are_tokenized_together(told):
+    """Many new words are one text for the tokenizer, if its tokens tell where words end."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, given = packing.WordEncoder(path), []
+    encoder.ends &= told
+
+    class Counting:
+        def encode_batch_fast(self, texts, **kwargs):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **kwargs)
+
+    whole, encoder.tokenizer = Tokenizer.from_file(path), Counting()
+    texts = [" ".join("".join(letters) for letters in itertools.islice(itertools.product("aeéklß", repeat=5), n)) for n in (5000, 3, 6000)]
+    assert [*encoder.encode(texts)] == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert not told or len(given) < 100
+
+
 def test_packing_reads_back(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ODD + ["Don't, e.g. Σας. \x1c,. <|ENDOFTEXT|>", prose(9, 40), prose(10, 700)]
