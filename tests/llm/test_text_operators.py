@@ -399,6 +399,25 @@ def test_candidates_compared_in_parts_give_the_same_links(spark, monkeypatch):
         assert {frozenset(r) for r in links.collect()} == {frozenset((i, i + 1)) for i in range(0, 40, 2)}
 
 
+def test_most_unlike_lines_are_told_apart_by_counts(monkeypatch):
+    """Only pairs that may be similar are compared shingle by shingle, also where a line has very many shingles."""
+    pick, letters = random.Random(6), "abcdefghijklmnopqrstuvwxyz"
+
+    def changed(line, share):
+        return "".join(pick.choice(letters) if pick.random() < share else c for c in line)
+
+    base, long = ("".join(pick.choices(letters, k=n)) for n in (600, 200_000))
+    lines = [changed(base, i / 1000) for i in range(100)] + [long, changed(long, 0.01), changed(long, 0.1)]
+    sets = line_dedupe.ShingleSets(np.array([line.encode() for line in lines], object))
+    compared, numbered = [], sets._numbered
+    monkeypatch.setattr(sets, "_numbered", lambda rows: compared.extend(rows) or numbered(rows))
+    a, b = np.array([*itertools.combinations(range(len(lines)), 2)]).T
+    plain = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
+    alike = [len(plain[i] & plain[j]) >= 0.8 * len(plain[i] | plain[j]) for i, j in zip(a, b)]
+    assert sets.similar(a, b).tolist() == alike
+    assert sum(alike) > 100 and len(compared) / 2 < 2 * sum(alike) < len(a)
+
+
 def test_short_repeated_lines_go(spark):
     docs = docs_of(spark, ["Contents\n-\nab\n7", "Contents\n-\nac\n7", "ab\n* * *\n名", "名\n* * *\nOur contents"])
     rows = {r.doc_id: r.text for r in line_dedupe.without_repeated_lines(docs).collect()}
